@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from isoforge.session import spread
+
 _CODE = np.full(256, 4, dtype=np.uint8)
 for _i, _b in enumerate(b"ACGT"):
     _CODE[_b] = _i
@@ -161,7 +163,7 @@ def count_partials(df: DataFrame, key_cols: list[str], seq_col: str, k: int) ->
                 out["n"] = pa.array(counts.astype(np.int64))
                 yield pa.RecordBatch.from_pydict(out, schema=_arrow_schema(schema, keys, key_cols))
 
-    return df.select(*key_cols, seq_col).mapInArrow(kernel, schema)
+    return spread(df.select(*key_cols, seq_col)).mapInArrow(kernel, schema)
 
 
 def kmer_counts(df: DataFrame, key_cols: list[str], seq_col: str, k: int) -> DataFrame:
@@ -195,15 +197,24 @@ def kmer_windows(df: DataFrame, key_cols: list[str], seq_col: str, k: int) -> Da
                 out["forward"] = pa.array(fw)
                 yield pa.RecordBatch.from_pydict(out, schema=_arrow_schema(schema, keys, key_cols))
 
-    return df.select(*key_cols, seq_col).mapInArrow(kernel, schema)
+    return spread(df.select(*key_cols, seq_col)).mapInArrow(kernel, schema)
+
+
+def _digits(c: Column, ln: int) -> Column:
+    return F.translate(F.lpad(F.conv(c.cast("string"), 10, 4), ln, "0"), "0123", "ACGT")
 
 
 def decode(k: int, prefix: str = "") -> Column:
-    """The k-mer text of packed word columns (built-in expressions only)."""
+    """The k-mer text of packed word columns (built-in expressions only). A word of more
+    than 16 bases is decoded as two non-negative 32-bit halves."""
     parts = []
     for (_, ln), w in zip(_word_spans(k), word_columns(k)):
-        digits = F.conv(F.col(prefix + w).cast("string"), 10, 4)
-        parts.append(F.translate(F.lpad(digits, ln, "0"), "0123", "ACGT"))
+        c = F.col(prefix + w)
+        if ln <= 16:
+            parts.append(_digits(c, ln))
+        else:
+            parts.append(_digits(F.shiftrightunsigned(c, 32), ln - 16))
+            parts.append(_digits(c.bitwiseAND(F.lit(0xFFFFFFFF)), 16))
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 

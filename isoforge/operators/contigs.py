@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isoforge.functions.columns import file_name, path_part
+from isoforge.session import spread
 from isoforge.functions.kmers import kmer_counts, string_buffers, word_columns
 
 CONTIG_KEY = ["library_ID", "sample", "assembler", "subset", "rec_no"]
@@ -146,7 +147,7 @@ def trim_overlaps(contigs: DataFrame, min_overlap: int = 51) -> DataFrame:
             yield rb.append_column("trimmed", pa.array(m))
 
     schema = T.StructType(list(fields) + [T.StructField("trimmed", T.IntegerType())])
-    out = contigs.mapInArrow(kernel, schema)
+    out = spread(contigs).mapInArrow(kernel, schema)
     out = out.withColumn("seq", F.expr("substring(seq, 1, length(seq) - trimmed)"))
     return out.withColumn("length", F.length("seq"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from isoforge.session import spread
 from isoforge.functions.kmers import count_partials, decode, kmer_counts, string_buffers, word_columns
 
 # Accuracy of each Phred+33 quality character: 1 - 10^(-q/10).
@@ -80,7 +81,7 @@ def score_long_reads(reads: DataFrame, window: int = 250) -> DataFrame:
                 ),
             )
 
-    scored = reads.filter(F.length("seq") > 0).select("run", "read_ord", "qual").mapInArrow(kernel, schema)
+    scored = spread(reads.filter(F.length("seq") > 0).select("run", "read_ord", "qual")).mapInArrow(kernel, schema)
     m, w, ln = F.col("mean_accuracy"), F.col("worst_window"), F.col("length")
     score = F.sqrt(m * ln / (ln + 5000)) * (2 + F.least(w / m, F.lit(1.0))) / 3
     return scored.withColumn("score", F.round(score, 9))
@@ -175,3 +176,21 @@ def subsample_reads(kept: DataFrame, sizes: DataFrame, count: int = 4, min_depth
     shift = F.floor(F.col("_i") * F.col("_n") / count).cast("long")
     out = out.filter(F.pmod(F.col("rank") - shift, F.col("_n")) < F.col("_m"))
     return out.select("run", F.lpad((F.col("_i") + 1).cast("string"), 2, "0").alias("subset"), "read_ord", "rank")
+
+
+def debruijn_graph(reads: DataFrame, k: int = 31, min_count: int = 2, key: str = "run") -> DataFrame:
+    """Solid canonical (k+1)-mers as edges between oriented k-mers, with depth and the
+    out-degree of the source and in-degree of the destination (both strands counted,
+    each directed edge once)."""
+    counts = kmer_counts(reads, [key], "seq", k + 1).filter(F.col("count") >= min_count)
+    edges = counts.select(key, decode(k + 1).alias("edge"), F.col("count").cast("long").alias("depth"))
+    edges = edges.withColumn("src", F.substring("edge", 1, k)).withColumn("dst", F.substring("edge", 2, k))
+    rc = lambda c: F.reverse(F.translate(F.col(c), "ACGT", "TGCA"))
+    directed = edges.select(key, F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
+        edges.select(key, rc("dst").alias("a"), rc("src").alias("b"))
+    ).distinct()
+    out_deg = directed.groupBy(key, F.col("a").alias("src")).agg(F.count("*").cast("int").alias("src_out"))
+    in_deg = directed.groupBy(key, F.col("b").alias("dst")).agg(F.count("*").cast("int").alias("dst_in"))
+    return edges.join(out_deg, [key, "src"], "left").join(in_deg, [key, "dst"], "left").select(
+        key, "edge", "depth", "src", "dst", "src_out", "dst_in"
+    )

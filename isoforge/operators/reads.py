@@ -25,6 +25,7 @@ from isoforge.functions.columns import (
     valid_fastq,
 )
 from isoforge.functions.kmers import string_buffers
+from isoforge.session import spread
 
 SHORT_FILE_RE = r"^(.*)_([12])\.fastq\.gz$"
 LONG_FILE_RE = r"^(.*)\.fastq\.gz$"
@@ -191,7 +192,7 @@ def trim_adapters(pairs: DataFrame, min_overlap: int = 30, max_diff: int = 5, ma
             yield rb.append_column("insert_size", pa.array(np.where(mask, 0, ins).astype(np.int32), mask=mask))
 
     schema = T.StructType(fields.fields + [T.StructField("insert_size", T.IntegerType(), True)])
-    out = pairs.mapInArrow(kernel, schema)
+    out = spread(pairs).mapInArrow(kernel, schema)
     ins = F.col("insert_size")
     cut1 = ins.isNotNull() & (ins < F.length("seq1"))
     cut2 = ins.isNotNull() & (ins < F.length("seq2"))
@@ -325,7 +326,7 @@ def per_cycle_profile(reads: DataFrame) -> DataFrame:
                 ),
             )
 
-    parts = reads.select("run", "mate", "seq", "qual").mapInArrow(kernel, schema)
+    parts = spread(reads.select("run", "mate", "seq", "qual")).mapInArrow(kernel, schema)
     s = parts.groupBy("run", "mate", "cycle").agg(*[F.sum(c).alias(c) for c in ("n", "qsum", "a", "c", "g", "t", "nn")])
     n = F.col("n")
     return s.select(

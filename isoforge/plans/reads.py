@@ -307,3 +307,23 @@ def subsample_reads(spark: SparkSession, root: str) -> DataFrame:
     kept = kept_reads(spark, root)
     sizes = lr.estimate_genome_size(kept)
     return lr.subsample_reads(kept, sizes)
+
+
+def debruijn_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Each short-read run's de Bruijn graph at k = 31: solid 32-mer edges with degrees."""
+    reads = short_reads(spark, root)
+    return lr.debruijn_graph(reads, 31, 2)
+
+
+DEBRUIJN_GRAPH_SQL = f"""
+WITH {_SHORT_READS_CTE},
+w AS (SELECT run, substr(seq, i + 1, 32) AS x FROM short_reads, range(greatest(length(seq) - 31, 0)) t(i)),
+c AS (SELECT run, least(x, reverse(translate(x, 'ACGT', 'TGCA'))) AS edge FROM w WHERE strpos(x, 'N') = 0),
+e AS (SELECT run, edge, count(*) AS depth, left(edge, 31) AS src, right(edge, 31) AS dst FROM c GROUP BY ALL HAVING count(*) >= 2),
+d AS (SELECT DISTINCT run, src AS a, dst AS b FROM e
+      UNION SELECT DISTINCT run, reverse(translate(dst, 'ACGT', 'TGCA')), reverse(translate(src, 'ACGT', 'TGCA')) FROM e),
+o AS (SELECT run, a, CAST(count(*) AS INT) AS src_out FROM d GROUP BY ALL),
+i AS (SELECT run, b, CAST(count(*) AS INT) AS dst_in FROM d GROUP BY ALL)
+SELECT e.run, e.edge, e.depth, e.src, e.dst, o.src_out, i.dst_in
+FROM e LEFT JOIN o ON e.run = o.run AND e.src = o.a LEFT JOIN i ON e.run = i.run AND e.dst = i.b
+"""

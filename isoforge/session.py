@@ -64,3 +64,16 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Give a CPU-heavy Python kernel at least one input partition per core.
+
+    A table stored as few large row groups scans as few partitions; spreading it
+    round-robin costs one shuffle of its rows but lets every core run the kernel. Scans
+    that already have enough partitions (the usual case on a cluster) are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
