@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from isoforge.functions.columns import path_part
 from isoforge.functions.kmers import decode, kmer_windows, word_columns
 from isoforge.operators import polish as pl
-from isoforge.session import run_dir
+from isoforge.session import cut_lineage, run_dir
 from isoforge.sources import graph as gfa
 from isoforge.sources.tables import read_table
 
@@ -79,8 +79,9 @@ def insert_size_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kept_alignments(spark: SparkSession, root: str) -> DataFrame:
-    aln = alignments(spark, root)
-    return pl.filter_alignments(aln, pl.insert_size_bounds(aln))
+    # Materialised once: polishing reads the kept placements several times.
+    aln = cut_lineage(alignments(spark, root))
+    return cut_lineage(pl.filter_alignments(aln, pl.insert_size_bounds(aln)))
 
 
 def filter_alignments(spark: SparkSession, root: str) -> DataFrame:
