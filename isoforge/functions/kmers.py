@@ -127,6 +127,21 @@ def batch_windows(seq_arr: pa.Array, k: int):
         yield ridx + a, pos, words, forward
 
 
+def _distinct_counts(g: np.ndarray, words: list[np.ndarray]):
+    """Distinct (group, k-mer) rows of a chunk and how often each occurs (sort-based)."""
+    order = np.lexsort(tuple(reversed([g] + words)))
+    gs = g[order]
+    ws = [w[order] for w in words]
+    change = np.zeros(len(gs), dtype=bool)
+    change[0] = True
+    change[1:] |= gs[1:] != gs[:-1]
+    for w in ws:
+        change[1:] |= w[1:] != w[:-1]
+    starts = np.nonzero(change)[0]
+    counts = np.diff(np.append(starts, len(gs))).astype(np.int64)
+    return gs[starts], [np.ascontiguousarray(w[starts]) for w in ws], counts
+
+
 def _signed(u: np.ndarray) -> np.ndarray:
     return u.view(np.int64)
 
@@ -152,15 +167,12 @@ def count_partials(df: DataFrame, key_cols: list[str], seq_col: str, k: int) ->
             keys = rb.select(key_cols)
             gid = _group_ids(keys, key_cols)
             for ridx, _pos, words, _fw in batch_windows(rb.column(seq_col), k):
-                g = gid[ridx]
-                mat = np.stack([g.astype(np.uint64)] + words, axis=1)
-                uniq, counts = np.unique(mat, axis=0, return_counts=True)
+                g, uniq_words, counts = _distinct_counts(gid[ridx], words)
                 first_row = _first_row_of_group(gid)
-                rows = first_row[uniq[:, 0].astype(np.int64)]
-                out = {c: keys.column(c).take(pa.array(rows)) for c in key_cols}
+                out = {c: keys.column(c).take(pa.array(first_row[g])) for c in key_cols}
                 for i, w in enumerate(wcols):
-                    out[w] = pa.array(_signed(np.ascontiguousarray(uniq[:, i + 1])))
-                out["n"] = pa.array(counts.astype(np.int64))
+                    out[w] = pa.array(_signed(uniq_words[i]))
+                out["n"] = pa.array(counts)
                 yield pa.RecordBatch.from_pydict(out, schema=_arrow_schema(schema, keys, key_cols))
 
     return spread(df.select(*key_cols, seq_col)).mapInArrow(kernel, schema)
