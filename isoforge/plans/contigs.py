@@ -191,3 +191,67 @@ def contig_read_depth(spark: SparkSession, root: str, k: int = 21) -> DataFrame:
         F.coalesce("windows", F.lit(0)).cast("long").alias("windows"),
         F.when(F.col("_has_run"), F.col("_med")).cast("long").alias("depth"),
     )
+
+
+def hybrid_long_runs(spark: SparkSession, root: str) -> DataFrame:
+    """(library_ID, sample, run) of every hybrid sample's long-read run, from the built sheets."""
+    sheets = cat.build_sample_sheets(cat.project_runinfo(read_table(spark, root, "run_catalogue")), read_table(spark, root, "sheet_rows"))
+    return (
+        sheets.filter((F.col("assembly_type") == "hybrid") & F.col("long_filename").isNotNull())
+        .select("library_ID", "sample", F.regexp_replace("long_filename", r"\.fastq\.gz$", "").alias("run"))
+        .groupBy("library_ID", "sample")
+        .agg(F.min("run").alias("run"))
+    )
+
+
+METRICS_COLUMNS = [
+    "path", "input_read_count", "input_read_bases", "input_read_n50", "pass_cluster_count", "fail_cluster_count",
+    "overall_clustering_score", "untrimmed_cluster_size", "untrimmed_cluster_distance", "trimmed_cluster_size",
+    "trimmed_cluster_median", "trimmed_cluster_mad", "consensus_assembly_bases", "consensus_assembly_unitigs",
+    "consensus_assembly_fully_resolved", "library_ID", "sample", "assembly_date", "assembler", "assembly_type",
+]
+
+
+def assembly_metrics(spark: SparkSession, root: str, run_date: str | None = None, assembler: str = "Autocycler") -> DataFrame:
+    """The 20-column metrics row per hybrid sample: kept long-read statistics, cluster
+    statistics, clustering score and consensus statistics, led by the polished FASTA's
+    path. ``run_date`` (yyyy-MM-dd) defaults to the current date."""
+    runs = hybrid_long_runs(spark, root)
+    reads = rd.ingest_long_reads(read_table(spark, root, "long_read_records")).join(runs.select("run").distinct(), "run", "left_semi")
+    rstats = lr.read_stats(lr.kept_long_reads(reads)).join(runs, "run").drop("run")
+    c = ConsensusInputs(spark, root)
+    cstats = ct.cluster_stats(c.verdicts, c.clusters, c.distances, c.kept)
+    score = ct.clustering_score(c.verdicts, c.clusters, c.distances, c.contigs)
+    cons = consensus_stats(spark, root)
+    # Samples with an assembly: clusters from their candidates or a consensus draft.
+    samples = cstats.select("library_ID", "sample").unionByName(cons.select("library_ID", "sample")).distinct()
+    k = ["library_ID", "sample"]
+    out = samples.join(rstats, k, "left").join(cstats, k, "left").join(score, k, "left").join(cons, k, "left")
+    date = F.lit(run_date) if run_date else F.date_format(F.current_date(), "yyyy-MM-dd")
+    path = F.concat(F.lit("results/"), F.col("library_ID"), F.lit("/hybrid_assembly/"), F.col("sample"), F.lit("/qc/Polypolish/"), F.col("sample"), F.lit("_polypolish.fasta"))
+    return out.select(
+        path.alias("path"),
+        *[c_ for c_ in METRICS_COLUMNS[1:15]],
+        "library_ID",
+        "sample",
+        date.alias("assembly_date"),
+        F.lit(assembler).alias("assembler"),
+        F.lit("hybrid").alias("assembly_type"),
+    )
+
+
+def export_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Each hybrid sample's metrics row written as a tab-separated file with its header
+    (lists joined by ','), one folder per sample; returns the written rows as text."""
+    m = assembly_metrics(spark, root)
+    text = m.select(
+        *[
+            (F.array_join(F.col(c_).cast("array<string>"), ",") if c_.startswith(("untrimmed_cluster", "trimmed_cluster")) else F.col(c_).cast("string")).alias(c_)
+            for c_ in METRICS_COLUMNS
+        ],
+    )
+    out = run_dir(spark, "metrics")
+    text.withColumn("_lib", F.col("library_ID")).withColumn("_sample", F.col("sample")).repartition(
+        "_lib", "_sample"
+    ).write.mode("overwrite").partitionBy("_lib", "_sample").option("sep", "\t").option("header", True).csv(out)
+    return text

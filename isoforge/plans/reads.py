@@ -327,3 +327,32 @@ i AS (SELECT run, b, CAST(count(*) AS INT) AS dst_in FROM d GROUP BY ALL)
 SELECT e.run, e.edge, e.depth, e.src, e.dst, o.src_out, i.dst_in
 FROM e LEFT JOIN o ON e.run = o.run AND e.src = o.a LEFT JOIN i ON e.run = i.run AND e.dst = i.b
 """
+
+
+def export_qc_report(spark: SparkSession, root: str) -> DataFrame:
+    """One JSON quality report per run: read statistics before and after QC, per-cycle
+    profiles of both stages, duplication rate and insert-size histogram. Each list is
+    bounded by read length or distinct insert sizes, not by read count."""
+    reads = short_reads(spark, root)
+    p = rd.pair_mates(reads)
+    routed = rd.route_pairs(p)
+    summary = rd.qc_summary(reads, routed)
+    clean = routed.filter(F.col("route") == "clean")
+    after_reads = clean.select("run", F.lit(1).alias("mate"), "read_ord", F.col("seq1").alias("seq"), F.col("qual1").alias("qual")).unionByName(
+        clean.select("run", F.lit(2).alias("mate"), "read_ord", F.col("seq2").alias("seq"), F.col("qual2").alias("qual"))
+    )
+    prof = rd.per_cycle_profile(reads).withColumn("stage", F.lit("before")).unionByName(
+        rd.per_cycle_profile(after_reads).withColumn("stage", F.lit("after"))
+    )
+    dup = rd.duplication_rate(p)
+    paired = p.filter(F.col("status") == "paired").select("run", "read_ord", "seq1", "qual1", "seq2", "qual2")
+    hist = rd.insert_size_histogram(rd.trim_adapters(paired))
+    s = summary.groupBy("run").agg(F.sort_array(F.collect_list(F.struct("stage", "reads", "bases", "mean_length", "q20_rate", "q30_rate", "gc_rate"))).alias("summary"))
+    pr = prof.groupBy("run").agg(
+        F.sort_array(F.collect_list(F.struct("stage", "mate", "cycle", "n", "mean_quality", "a_rate", "c_rate", "g_rate", "t_rate", "n_rate"))).alias("per_cycle")
+    )
+    h = hist.groupBy("run").agg(F.sort_array(F.collect_list(F.struct("insert_size", "pairs", "is_peak"))).alias("insert_sizes"))
+    report = s.join(pr, "run", "left").join(dup.select("run", "pairs", "distinct_pairs", "dup_rate"), "run", "left").join(h, "run", "left")
+    out = run_dir(spark, "qc-reports")
+    report.withColumn("_run", F.col("run")).write.mode("overwrite").partitionBy("_run").json(out)
+    return report
