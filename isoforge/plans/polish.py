@@ -149,3 +149,25 @@ def export_graph(spark: SparkSession, root: str) -> DataFrame:
     """Graph rows written back as one GFA file per sample; returns the written lines."""
     g = gfa.ingest_graph(read_table(spark, root, "gfa_lines"))
     return gfa.export_graph(g, run_dir(spark, "gfa")).select("library_ID", "sample", "record", "line")
+
+
+def align_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Clean short reads of each hybrid sample, mates separately, placed on the sample's
+    draft contigs: every placement with position, strand, CIGAR and edit count."""
+    from isoforge.operators import catalog as cat
+    from isoforge.operators import reads as rd
+    from isoforge.operators.align import align_reads as place
+
+    sheets = cat.build_sample_sheets(cat.project_runinfo(read_table(spark, root, "run_catalogue")), read_table(spark, root, "sheet_rows"))
+    runs = (
+        sheets.filter((F.col("assembly_type") == "hybrid") & F.col("short_R1_filename").isNotNull())
+        .select("library_ID", "sample", F.regexp_replace("short_R1_filename", r"_1\.fastq\.gz$", "").alias("run"))
+        .distinct()
+    )
+    reads = rd.ingest_short_reads(read_table(spark, root, "short_read_records")).join(runs.select("run").distinct(), "run", "left_semi")
+    clean = rd.route_pairs(rd.pair_mates(reads)).filter(F.col("route") == "clean")
+    mates = clean.select("run", F.col("read_id1").alias("read_id"), F.lit(1).alias("mate"), F.col("seq1").alias("seq"), F.col("qual1").alias("qual")).unionByName(
+        clean.select("run", F.col("read_id2").alias("read_id"), F.lit(2).alias("mate"), F.col("seq2").alias("seq"), F.col("qual2").alias("qual"))
+    )
+    mates = mates.join(runs, "run").drop("run")
+    return place(mates, draft_contigs(spark, root).select("library_ID", "sample", "contig_id", "seq"))
