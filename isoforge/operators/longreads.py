@@ -1,8 +1,9 @@
 """Long-read filtering, statistics, k-mer work and subsampling.
 
 Scoring runs as a NumPy kernel over Arrow batches (prefix sums of base accuracies give
-every 250-base window mean in one pass). Rankings that need one order per run work on
-narrow (run, read_ord, length, score) rows; the sequences are joined back afterwards.
+every 250-base window mean in one pass). Rankings within a run are range-partitioned, so a
+run with a large share of the reads is ranked by many tasks; they work on narrow
+(run, read_ord, length, score) rows and the sequences are joined back afterwards.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from isoforge.functions.ordered import rank_in_groups
 from isoforge.session import spread
 from isoforge.functions.kmers import count_partials, decode, kmer_counts, string_buffers, word_columns
 
@@ -94,9 +96,8 @@ def long_read_qc(reads: DataFrame, min_length: int = 1000, keep_percent: int = 9
     totals = reads.groupBy("run").agg(F.sum(F.length("seq")).cast("long").alias("_total"))
     long_enough = reads.filter(F.length("seq") >= min_length)
     scored = score_long_reads(long_enough, window).select("run", "read_ord", "length", "score")
-    ahead = Window.partitionBy("run").orderBy(F.col("score").desc(), F.col("read_ord")).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = scored.withColumn("_ahead", F.coalesce(F.sum("length").over(ahead), F.lit(0)))
-    kept = ranked.join(totals, "run").filter(F.col("_ahead") * 100 < F.col("_total") * keep_percent)
+    ranked = rank_in_groups(scored, ["run"], [F.col("score").desc(), F.col("read_ord").asc()], value="length")
+    kept = ranked.join(totals, "run").filter(F.col("_before") * 100 < F.col("_total") * keep_percent)
     ids = reads.select("run", "read_ord", "read_id")
     return kept.join(ids, ["run", "read_ord"]).select("run", "read_ord", "read_id", "length", "score")
 
@@ -168,8 +169,8 @@ def subsample_reads(kept: DataFrame, sizes: DataFrame, count: int = 4, min_depth
     sub_depth = F.lit(min_depth) * F.log2(F.lit(4.0) * F.col("_depth") / min_depth) / 2
     m = F.least(F.round(F.col("_n") * sub_depth / F.col("_depth"), 0).cast("long"), F.col("_n"))
     stats = stats.withColumn("_m", m)
-    order = Window.partitionBy("run").orderBy(F.md5(F.concat(F.lit(f"{seed}:"), F.col("read_id"))), F.col("read_ord"))
-    ranked = kept.select("run", "read_ord", "read_id").withColumn("rank", (F.row_number().over(order) - 1).cast("long"))
+    hashed = kept.select("run", "read_ord", F.md5(F.concat(F.lit(f"{seed}:"), F.col("read_id"))).alias("_h"))
+    ranked = rank_in_groups(hashed, ["run"], [F.col("_h").asc(), F.col("read_ord").asc()]).withColumnRenamed("_rank", "rank")
     ranked = ranked.join(stats.select("run", "_n", "_m"), "run")
     subsets = F.array(*[F.lit(i) for i in range(count)])
     out = ranked.select("run", "read_ord", "rank", "_n", "_m", F.explode(subsets).alias("_i"))
