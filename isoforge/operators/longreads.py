@@ -179,11 +179,56 @@ def subsample_reads(kept: DataFrame, sizes: DataFrame, count: int = 4, min_depth
     return out.select("run", F.lpad((F.col("_i") + 1).cast("string"), 2, "0").alias("subset"), "read_ord", "rank")
 
 
+def _packed_nodes(edges: DataFrame, key: str, k: int) -> DataFrame:
+    """Node words of every solid edge word (k + 1 <= 32): src, dst and their reverse
+    complements, computed with NumPy bit operations in Arrow batches."""
+    mask = np.uint64((1 << (2 * k)) - 1)
+    schema = T.StructType(
+        edges.schema.fields
+        + [T.StructField(c, T.LongType()) for c in ("src_w", "dst_w", "rsrc_w", "rdst_w")]
+    )
+
+    def rc_words(x: np.ndarray) -> np.ndarray:
+        c = (~x) & mask
+        r = np.zeros_like(c)
+        for _ in range(k):
+            r = (r << np.uint64(2)) | (c & np.uint64(3))
+            c = c >> np.uint64(2)
+        return r
+
+    def kernel(batches):
+        for rb in batches:
+            e = rb.column("w0").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            src = e >> np.uint64(2)
+            dst = e & mask
+            cols = [src, dst, rc_words(src), rc_words(dst)]
+            out = rb
+            for name, arr in zip(("src_w", "dst_w", "rsrc_w", "rdst_w"), cols):
+                out = out.append_column(name, pa.array(arr.view(np.int64)))
+            yield out
+
+    return edges.mapInArrow(kernel, schema)
+
+
 def debruijn_graph(reads: DataFrame, k: int = 31, min_count: int = 2, key: str = "run") -> DataFrame:
     """Solid canonical (k+1)-mers as edges between oriented k-mers, with depth and the
     out-degree of the source and in-degree of the destination (both strands counted,
-    each directed edge once)."""
+    each directed edge once). For k + 1 <= 32 the degrees are computed on packed node
+    words; only the output is spelled out as text."""
     counts = kmer_counts(reads, [key], "seq", k + 1).filter(F.col("count") >= min_count)
+    if k + 1 <= 32:
+        nodes = _packed_nodes(counts, key, k)
+        directed = nodes.select(key, F.col("src_w").alias("a"), F.col("dst_w").alias("b")).unionByName(
+            nodes.select(key, F.col("rdst_w").alias("a"), F.col("rsrc_w").alias("b"))
+        ).distinct()
+        out_deg = directed.groupBy(key, F.col("a").alias("src_w")).agg(F.count("*").cast("int").alias("src_out"))
+        in_deg = directed.groupBy(key, F.col("b").alias("dst_w")).agg(F.count("*").cast("int").alias("dst_in"))
+        edges = nodes.join(out_deg, [key, "src_w"], "left").join(in_deg, [key, "dst_w"], "left")
+        edge = decode(k + 1)
+        return edges.select(
+            key, edge.alias("edge"), F.col("count").cast("long").alias("depth"),
+            F.substring(edge, 1, k).alias("src"), F.substring(edge, 2, k).alias("dst"), "src_out", "dst_in",
+        )
     edges = counts.select(key, decode(k + 1).alias("edge"), F.col("count").cast("long").alias("depth"))
     edges = edges.withColumn("src", F.substring("edge", 1, k)).withColumn("dst", F.substring("edge", 2, k))
     rc = lambda c: F.reverse(F.translate(F.col(c), "ACGT", "TGCA"))
