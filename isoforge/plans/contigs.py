@@ -255,3 +255,80 @@ def export_metrics(spark: SparkSession, root: str) -> DataFrame:
         "_lib", "_sample"
     ).write.mode("overwrite").partitionBy("_lib", "_sample").option("sep", "\t").option("header", True).csv(out)
     return text
+
+
+class ConsensusGraph:
+    """The unitig graph, paths and anchors of the kept, trimmed cluster members."""
+
+    def __init__(self, spark: SparkSession, root: str, k: int = 51):
+        from isoforge.operators import consensus as cs
+
+        self.inputs = c = ConsensusInputs(spark, root)
+        trimmed = ct.trim_overlaps(c.contigs.select(*KEY, "seq", "length", "circular")).select(*KEY, "seq", "circular")
+        members = c.kept.select(*KEY, "cluster_id")
+        self.members = cut_lineage(trimmed.join(members, KEY))
+        weights = ct.weight_trusted_assemblers(c.contigs.select(*KEY, "header")).select(*KEY, "consensus_weight")
+        self.weighted = self.members.join(weights, KEY)
+        unitigs, paths = cs.compress_assemblies(self.members.select(*KEY, "seq"), k)
+        self.unitigs = cut_lineage(unitigs)
+        self.paths = cut_lineage(paths)
+        self.anchors = cs.find_anchors(self.paths, self.members.select(*KEY, "cluster_id"))
+        self.k = k
+
+
+def compress_assemblies(spark: SparkSession, root: str) -> DataFrame:
+    """One unitig graph per sample from its candidate contigs; each contig a path of
+    whole unitigs. Returns the path steps with each unitig's length."""
+    g = ConsensusGraph(spark, root)
+    return g.paths.join(g.unitigs.select("library_ID", "sample", "unitig", "length"), ["library_ID", "sample", "unitig"])
+
+
+def find_anchors(spark: SparkSession, root: str) -> DataFrame:
+    """Unitigs found exactly once in every contig of a cluster."""
+    g = ConsensusGraph(spark, root)
+    return g.anchors.join(g.unitigs.select("library_ID", "sample", "unitig", "length"), ["library_ID", "sample", "unitig"])
+
+
+def resolve_bridges(spark: SparkSession, root: str) -> DataFrame:
+    """Each cluster's consensus path of unitig steps between its anchors."""
+    from isoforge.operators import consensus as cs
+
+    g = ConsensusGraph(spark, root)
+    return cs.resolve_bridges(g.paths, g.members.select(*KEY, "cluster_id"), g.anchors, g.weighted)
+
+
+def combine_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """One consensus sequence per passing cluster with circular and resolved flags."""
+    from isoforge.operators import consensus as cs
+
+    g = ConsensusGraph(spark, root)
+    resolved = cs.resolve_bridges(g.paths, g.members.select(*KEY, "cluster_id"), g.anchors, g.weighted)
+    return cs.combine_clusters(resolved, g.unitigs, g.k)
+
+
+def consensus_assembly(spark: SparkSession, root: str, k_depth: int = 21) -> DataFrame:
+    """The whole consensus step per hybrid sample: candidates compressed, clustered,
+    checked, trimmed, resolved and combined into one draft, with each contig's depth
+    from the sample's kept long reads (lower median of its 21-mer counts)."""
+    from isoforge.operators import consensus as cs
+
+    g = ConsensusGraph(spark, root)
+    resolved = cs.resolve_bridges(g.paths, g.members.select(*KEY, "cluster_id"), g.anchors, g.weighted)
+    draft = cut_lineage(cs.combine_clusters(resolved, g.unitigs, g.k))
+    runs = hybrid_long_runs(spark, root)
+    reads = rd.ingest_long_reads(read_table(spark, root, "long_read_records")).join(runs.select("run").distinct(), "run", "left_semi")
+    counts = kmer_counts(lr.kept_long_reads(reads), ["run"], "seq", k_depth)
+    words = word_columns(k_depth)
+    wins = kmer_windows(draft.select("library_ID", "sample", "cluster_id", "seq"), ["library_ID", "sample", "cluster_id"], "seq", k_depth)
+    hits = wins.join(runs, ["library_ID", "sample"]).join(counts, ["run", *words], "left").select(
+        "library_ID", "sample", "cluster_id", F.coalesce("count", F.lit(0)).alias("c")
+    )
+    from pyspark.sql.window import Window
+
+    hist = hits.groupBy("library_ID", "sample", "cluster_id", "c").agg(F.count("*").alias("_n"))
+    w = Window.partitionBy("library_ID", "sample", "cluster_id")
+    hist = hist.withColumn("_cum", F.sum("_n").over(w.orderBy("c").rowsBetween(Window.unboundedPreceding, 0))).withColumn("_tot", F.sum("_n").over(w))
+    depth = hist.filter(F.col("_cum") * 2 >= F.col("_tot")).groupBy("library_ID", "sample", "cluster_id").agg(F.min("c").cast("long").alias("depth"))
+    return draft.join(depth, ["library_ID", "sample", "cluster_id"], "left").select(
+        "library_ID", "sample", F.col("cluster_id").alias("contig_id"), "length", "circular", "resolved", "depth", "seq"
+    )
