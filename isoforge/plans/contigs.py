@@ -332,3 +332,71 @@ def consensus_assembly(spark: SparkSession, root: str, k_depth: int = 21) -> Dat
     return draft.join(depth, ["library_ID", "sample", "cluster_id"], "left").select(
         "library_ID", "sample", F.col("cluster_id").alias("contig_id"), "length", "circular", "resolved", "depth", "seq"
     )
+
+
+def candidate_assemblies(spark: SparkSession, root: str, ks=(41, 61), min_count: int = 3, min_len: int = 500) -> DataFrame:
+    """The assembly ensemble of every hybrid sample: for each read subset and each k, a
+    de Bruijn assembly of the subset's kept long reads (solid k-mers seen ``min_count``
+    times, graph cleaned and compacted), plus the imported candidate contigs."""
+    from isoforge.operators.unitigs import clean_graph as clean_edges
+    from isoforge.operators.unitigs import compact_unitigs
+
+    runs = hybrid_long_runs(spark, root)
+    reads = rd.ingest_long_reads(read_table(spark, root, "long_read_records")).join(runs.select("run").distinct(), "run", "left_semi")
+    kept = cut_lineage(lr.kept_long_reads(reads))
+    subsets = lr.subsample_reads(kept, lr.estimate_genome_size(kept))
+    sub_reads = cut_lineage(
+        kept.join(subsets.select("run", "subset", "read_ord"), ["run", "read_ord"]).select(
+            F.concat("run", F.lit("|"), "subset").alias("asm"), "seq"
+        )
+    )
+    built = []
+    for k in ks:
+        edges = cut_lineage(lr.debruijn_graph(sub_reads, k, min_count, key="asm").select("asm", "edge", "depth"))
+        units = compact_unitigs(clean_edges(edges, k, key=("asm",)), k, key=("asm",)).filter(F.col("length") >= min_len)
+        built.append(units.withColumn("assembler", F.lit(f"debruijn_k{k}")))
+    assembled = built[0]
+    for b in built[1:]:
+        assembled = assembled.unionByName(b)
+    from pyspark.sql.window import Window
+
+    assembled = assembled.withColumn("run", F.split("asm", r"\|")[0]).withColumn("subset", F.split("asm", r"\|")[1]).join(runs, "run")
+    order = Window.partitionBy("library_ID", "sample", "assembler", "subset").orderBy(F.col("length").desc(), "seq")
+    assembled = assembled.select(
+        "library_ID", "sample", "assembler", "subset", (F.row_number().over(order) - 1).cast("int").alias("rec_no"),
+        "length", "depth", "circular", "seq", F.lit(False).alias("imported"),
+    )
+    imported = candidates(spark, root).select(
+        "library_ID", "sample", "assembler", "subset", "rec_no", "length", "depth", "circular", "seq", F.lit(True).alias("imported")
+    )
+    return assembled.unionByName(imported)
+
+
+def hybrid_assembly(spark: SparkSession, root: str) -> DataFrame:
+    """The hybrid pipeline per sample: consensus of the candidate assemblies, clean short
+    reads placed on it, placements filtered by insert size, pileup and confident changes;
+    returns the polished consensus contigs with their number of changes."""
+    from isoforge.operators import polish as pl
+    from isoforge.operators.align import align_reads as place
+
+    draft = cut_lineage(
+        consensus_assembly(spark, root).select("library_ID", "sample", F.col("contig_id").cast("string").alias("contig_id"), "circular", "seq")
+    )
+    sheets = cat.build_sample_sheets(cat.project_runinfo(read_table(spark, root, "run_catalogue")), read_table(spark, root, "sheet_rows"))
+    runs = (
+        sheets.filter((F.col("assembly_type") == "hybrid") & F.col("short_R1_filename").isNotNull())
+        .select("library_ID", "sample", F.regexp_replace("short_R1_filename", r"_1\.fastq\.gz$", "").alias("run"))
+        .join(draft.select("library_ID", "sample").distinct(), ["library_ID", "sample"], "left_semi")
+        .distinct()
+    )
+    reads = rd.ingest_short_reads(read_table(spark, root, "short_read_records")).join(runs.select("run").distinct(), "run", "left_semi")
+    clean = rd.route_pairs(rd.pair_mates(reads)).filter(F.col("route") == "clean")
+    mates = clean.select("run", F.col("read_id1").alias("read_id"), F.lit(1).alias("mate"), F.col("seq1").alias("seq"), F.col("qual1").alias("qual")).unionByName(
+        clean.select("run", F.col("read_id2").alias("read_id"), F.lit(2).alias("mate"), F.col("seq2").alias("seq"), F.col("qual2").alias("qual"))
+    ).join(runs, "run").drop("run")
+    aln = place(mates, draft.select("library_ID", "sample", "contig_id", "seq"))
+    aln = cut_lineage(aln.withColumn("line_no", F.monotonically_increasing_id()).withColumn("secondary", F.lit(False)).withColumn("mapq", F.lit(60)))
+    kept = cut_lineage(pl.filter_alignments(aln, pl.insert_size_bounds(aln)))
+    changes = pl.polish_changes(pl.pileup(kept), draft)
+    polished = pl.apply_changes(draft.withColumn("rec_no", F.col("contig_id").cast("int")).withColumn("header", F.concat(F.lit(">"), "contig_id")), changes)
+    return polished.select("library_ID", "sample", "contig_id", F.length("seq").alias("length"), "circular", "changes", "seq")
