@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isoforge.llm import byte_bpe, exact_dedup, line_dedup, packing, token_files
+from isoforge.llm import byte_bpe, exact_dedup, line_dedup, ngram_join, packing, token_files, vector_dedup
 from isoforge.session import run_dir
 from isoforge.sources.tables import read_table
 
@@ -53,3 +53,13 @@ def token_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "token_files")
     token_files.write_token_files(read_table(spark, root, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its links at a cosine of 0.98 and the vector that stays."""
+    return vector_dedup.near_duplicates(read_table(spark, root, "embeddings"), 0.98)
+
+
+def similar_text_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the component of texts that share three quarters of their 5-word runs."""
+    return ngram_join.similar_texts(read_table(spark, root, "documents"), 5, 75)
