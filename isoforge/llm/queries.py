@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isoforge.llm import byte_bpe, exact_dedup, line_dedup, ngram_join, packing, token_files, vector_dedup
+from isoforge.llm import byte_bpe, exact_dedup, line_dedup, ngram_join, packing, personal_data, quality, token_files, vector_dedup
 from isoforge.session import run_dir
 from isoforge.sources.tables import read_table
 
@@ -63,3 +63,26 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def similar_text_components(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the component of texts that share three quarters of their 5-word runs."""
     return ngram_join.similar_texts(read_table(spark, root, "documents"), 5, 75)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score, learned from three quarters of the labels."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = quality.train(docs, labels.filter(~held_out), cut_score=0.7)
+    scored = quality.score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data per document: counts and hash of the pattern matches, and all spans."""
+    docs = read_table(spark, root, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+
+    def written(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("patterns", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(written("patterns"), 256).alias("base_sha256"), written("spans").alias("spans"))
