@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isoforge.llm import byte_bpe, exact_dedup, line_dedup, ngram_join, packing, personal_data, quality, token_files, vector_dedup
+from isoforge.llm import byte_bpe, exact_dedup, line_dedup, ngram_join, packing, personal_data, quality, suffix_dedup, token_files, vector_dedup
 from isoforge.session import run_dir
 from isoforge.sources.tables import read_table
 
@@ -86,3 +86,10 @@ def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
         return F.size(F.filter("patterns", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(written("patterns"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def repeated_string_report(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes per document, how many lie in repeated 400-byte strings, and the hash of the rest."""
+    kept = suffix_dedup.drop_repeated_strings(read_table(spark, root, "documents"), 400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
