@@ -11,7 +11,6 @@ row per vector (its number of links and one of them), never the pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -93,13 +92,12 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, recall: float =
     named = rows.filter("usable").select("id", "part", "h1", "h2", "vector")
     classes = named.groupBy("part", "h1", "h2", "vector").agg(F.min("id").alias("first"), F.count("*").alias("size"))
 
-    def first_line(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for dims, own in frame.groupby(frame["vector"].map(len)):
-                yield own.assign(place=_unit(own["vector"]) @ directions(dims)[:, 0])
+    @F.pandas_udf("double")
+    def first_line(vectors: pd.Series) -> pd.Series:
+        places = [pd.Series(_unit(own) @ directions(dims)[:, 0], own.index) for dims, own in vectors.groupby(vectors.map(len))]
+        return pd.concat(places).reindex(vectors.index) if places else pd.Series([], dtype=float)
 
-    kind = f"part string, h1 long, h2 long, vector {rows.schema['vector'].dataType.simpleString()}, first long, size long"
-    placed = rank_within(classes.mapInPandas(first_line, f"{kind}, place double"), "part", ["place"])
+    placed = rank_within(classes.withColumn("place", first_line("vector")), "part", ["place"])
     placed = settle(placed.withColumn("tile", F.floor(F.col("rank") / TILE_VECTORS)), "tiles")
     tiles = placed.groupBy("part", "tile").agg(F.min("place").alias("low"), F.max("place").alias("high"))
     reach = FIRST_WINDOW * math.sqrt(2 - 2 * threshold)
