@@ -32,7 +32,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     one piece holding the end id."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer_file, cuts_at_space)
+        encoder = library_encoder(tokenizer_file, cuts_at_space, lower=True)
         for batch in batches:
             ids, ends = encoder.encode(batch.column(1))
             rows: list[tuple[int, int, int, int, int]] = []

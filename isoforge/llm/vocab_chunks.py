@@ -10,6 +10,8 @@ The result equals encoding every text whole.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
+_LOWERED = np.arange(256, dtype=np.uint8)
+_LOWERED[65:91] += 32
 _PUNCT = np.zeros(256, dtype=bool)
 _PUNCT[33:127] = True
 _PUNCT[48:58] = _PUNCT[65:91] = _PUNCT[97:123] = False
@@ -51,11 +55,11 @@ def cuts_before_space(data: np.ndarray) -> np.ndarray:
 
 
 def cuts_at_space(data: np.ndarray) -> np.ndarray:
-    """Marks every change between ASCII white space and other bytes, for tokenizers that
-    drop white space."""
+    """Marks every change between ASCII white space and other bytes, and ASCII punctuation
+    after an ASCII letter, for tokenizers that drop white space."""
     cut = np.zeros(len(data), dtype=bool)
     space = _SPACE[data]
-    cut[1:] = space[1:] != space[:-1]
+    cut[1:] = (space[1:] != space[:-1]) | (_LETTER[data[:-1]] & _PUNCT[data[1:]])
     return cut
 
 
@@ -79,20 +83,25 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 class ChunkEncoder:
     """Encodes text columns batch by batch; remembers chunks between batches."""
 
-    def __init__(self, encode_many: Callable[[list[str]], list], cuts: Callable[[np.ndarray], np.ndarray]):
-        self.encode_many, self.cuts = encode_many, cuts
-        self._forget()
-
-    def _forget(self) -> None:
+    def __init__(self, encode_many: Callable[[list[str]], list], cuts: Callable[[np.ndarray], np.ndarray], lower: bool = False):
+        self.encode_many, self.cuts, self.lower = encode_many, cuts, lower
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
+    def _keep(self, chunks: list[str]) -> None:
+        """Forget all but the given chunks, which are those in use."""
+        chunks = [c for c in chunks if c in self.known]
+        row = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
+        self.ids, self.lengths = gather(self.ids, self.starts[row], self.lengths[row]), self.lengths[row]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.known = dict(zip(chunks, range(len(chunks)), strict=True))
+
     def _lookup(self, chunks: list[str]) -> np.ndarray:
         """Positions of the chunks in the remembered table, encoding new ones."""
         if len(self.known) > MEMORY_CHUNKS:
-            self._forget()
+            self._keep(chunks)
         new = [c for c in chunks if c not in self.known]
         for first in range(0, len(new), NEW_CHUNKS):
             self._learn(new[first : first + NEW_CHUNKS])
@@ -101,7 +110,7 @@ class ChunkEncoder:
     def _learn(self, new: list[str]) -> None:
         coded = self.encode_many(new)
         lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-        flat = np.fromiter((i for ids in coded for i in ids), np.uint32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(coded), np.uint32, int(lengths.sum()))
         self.known.update(zip(new, range(len(self.lengths), len(self.lengths) + len(new)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
@@ -112,6 +121,8 @@ class ChunkEncoder:
         data, ends = texts_as_bytes(column)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(ends), np.int64)
+        if self.lower:
+            data = _LOWERED[data]
         cut = self.cuts(data)
         cut[0] = True
         cut[ends[:-1][ends[:-1] < len(data)]] = True
@@ -132,9 +143,11 @@ class ChunkEncoder:
         return np.concatenate(parts), per_chunk[np.searchsorted(starts, ends)]
 
 
-def library_encoder(path: str, cuts: Callable[[np.ndarray], np.ndarray]) -> ChunkEncoder:
+@cache
+def library_encoder(path: str, cuts: Callable[[np.ndarray], np.ndarray], lower: bool = False) -> ChunkEncoder:
     """A chunk encoder over a tokenizer file of the ``tokenizers`` library, without special
-    tokens; their strings inside a text are ordinary text."""
+    tokens; their strings inside a text are ordinary text. ``lower`` tells that the tokenizer
+    ignores case. A worker keeps its encoder from task to task."""
     import os
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -146,4 +159,4 @@ def library_encoder(path: str, cuts: Callable[[np.ndarray], np.ndarray]) -> Chun
     def encode_many(chunks: list[str]) -> list:
         return [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
-    return ChunkEncoder(encode_many, cuts)
+    return ChunkEncoder(encode_many, cuts, lower)
