@@ -86,7 +86,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 6, fan_o
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("id"), text.alias("text"))
-    cuts = sorted(set(rows.approxQuantile("id", [i / batches for i in range(1, batches)], 0.01))) if batches > 1 else []
+    cuts = sorted(set(rows.filter(F.col("id") < LAST_ID).approxQuantile("id", [i / batches for i in range(1, batches)], 0.01))) if batches > 1 else []
     batch = reduce(lambda n, cut: n + (F.col("id") > F.lit(int(cut))).cast("int"), cuts, F.lit(0))
     split = rows.select("id", F.xxhash64("text").alias("text_hash"), batch.alias("batch"), F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
     keyed = split.withColumn("content", line_key(F.col("content"))).filter(F.length("content") >= min_chars)
