@@ -53,7 +53,7 @@ def path_part(c, i: int) -> Column:
 
 def file_name(c) -> Column:
     """The text after the last '/'."""
-    return F.regexp_extract(col_(c), r"([^/]*)$", 1)
+    return F.regexp_extract(col_(c), r"([^/]*)\z", 1)
 
 
 def revcomp(c) -> Column:
@@ -91,9 +91,9 @@ def valid_fastq(name_line, seq, sep_line, qual) -> Column:
     return (
         col_(name_line).startswith("@")
         & col_(sep_line).startswith("+")
-        & col_(seq).rlike("^[ACGTN]*$")
+        & col_(seq).rlike(r"^[ACGTN]*\z")
         & (F.length(col_(qual)) == F.length(col_(seq)))
-        & col_(qual).rlike("^[!-~]*$")
+        & col_(qual).rlike(r"^[!-~]*\z")
     )
 
 
@@ -102,9 +102,9 @@ def fastq_invalid_reason(name_line, seq, sep_line, qual) -> Column:
     return (
         F.when(~col_(name_line).startswith("@"), F.lit("bad_name_line"))
         .when(~col_(sep_line).startswith("+"), F.lit("bad_separator"))
-        .when(~col_(seq).rlike("^[ACGTN]*$"), F.lit("bad_bases"))
+        .when(~col_(seq).rlike(r"^[ACGTN]*\z"), F.lit("bad_bases"))
         .when(F.length(col_(qual)) != F.length(col_(seq)), F.lit("quality_length"))
-        .when(~col_(qual).rlike("^[!-~]*$"), F.lit("bad_quality"))
+        .when(~col_(qual).rlike(r"^[!-~]*\z"), F.lit("bad_quality"))
     )
 
 
@@ -112,5 +112,5 @@ def read_id_from_name(name_line, strip_mate: bool) -> Column:
     """Text after '@' up to the first white space; optionally without a final '/1' or '/2'."""
     rid = F.regexp_extract(col_(name_line), r"^@(\S*)", 1)
     if strip_mate:
-        rid = F.regexp_replace(rid, r"/[12]$", "")
+        rid = F.regexp_replace(rid, r"/[12]\z", "")
     return rid

@@ -6,7 +6,8 @@ read's first base. Distinct placements are checked base by base against the cont
 kept when they hold at most ``max_edits`` mismatches, so every placement of a read in a
 repeat is reported. Contigs are cut into overlapping tiles first, so a check reads a
 tile near the placement instead of a whole chromosome, and the placement join is on
-(sample, seed) with over-frequent seeds already left out of the index.
+(sample, seed). Frequent seeds take part like all others, so that a read inside a
+repeat gets all its placements.
 """
 
 from __future__ import annotations
@@ -72,15 +73,14 @@ def _mismatches(a: pa.Array, b: pa.Array) -> np.ndarray:
     return out
 
 
-def align_reads(reads: DataFrame, contigs: DataFrame, k: int = 19, max_edits: int = 10, max_hits: int = 500) -> DataFrame:
+def align_reads(reads: DataFrame, contigs: DataFrame, k: int = 19, max_edits: int = 10) -> DataFrame:
     """Every ungapped placement of each read (library_ID, sample, read_id, mate, seq,
     qual) on its sample's contigs (library_ID, sample, contig_id, seq) with at most
     ``max_edits`` mismatches: contig, 0-based position, strand, CIGAR and edit count."""
     key = ["library_ID", "sample"]
     words = word_columns(k)
     index = kmer_windows(contigs.select(*key, "contig_id", "seq"), [*key, "contig_id"], "seq", k)
-    freq = index.groupBy(*key, *words).agg(F.count("*").alias("_hits")).filter(F.col("_hits") <= max_hits).drop("_hits")
-    index = index.join(freq, [*key, *words], "left_semi").select(
+    index = index.select(
         *key, *words, "contig_id", F.col("pos").alias("cpos"), F.col("forward").alias("cfwd")
     )
     reads = reads.withColumn("_len", F.length("seq"))

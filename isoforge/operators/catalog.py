@@ -260,7 +260,7 @@ def plan_downloads(sheet_rows: DataFrame, listing: DataFrame) -> DataFrame:
         "kind",
         "mate",
         "path",
-        F.col("accession").rlike("^[A-Z0-9]+$").alias("valid"),
+        F.col("accession").rlike(r"^[A-Z0-9]+\z").alias("valid"),
         F.coalesce("_present", F.lit(False)).alias("present"),
     )
 

@@ -36,15 +36,15 @@ CONSENSUS_WEIGHT_TAG = "Autocycler_consensus_weight="
 def ingest_contigs(records: DataFrame) -> DataFrame:
     """FASTA records of candidate assemblies with sample, assembler, subset and header
     attributes (``key=value`` words after the id; a repeated key keeps its first value)."""
-    stem = F.regexp_extract(file_name("path"), r"^(.*)\.fasta$", 1)
-    words = F.filter(F.slice(F.split("header", " "), 2, 1 << 20), lambda w: F.instr(w, "=") > 0)
+    stem = F.regexp_extract(file_name("path"), r"^(.*)\.fasta\z", 1)
+    words = F.filter(F.split("header", " "), lambda w, i: (i > 0) & (F.instr(w, "=") > 0))
     keys = F.transform(words, lambda w: F.substring_index(w, "=", 1))
-    vals = F.transform(words, lambda w: F.regexp_extract(w, "^[^=]*=(.*)$", 1))
+    vals = F.transform(words, lambda w: F.regexp_extract(w, r"^[^=]*=(.*)\z", 1))
     df = records.select(
         path_part("path", 1).alias("library_ID"),
         path_part("path", 3).alias("sample"),
-        F.regexp_extract(stem, r"^(.*)_([^_]*)$", 1).alias("assembler"),
-        F.regexp_extract(stem, r"^(.*)_([^_]*)$", 2).alias("subset"),
+        F.regexp_extract(stem, r"^(.*)_([^_]*)\z", 1).alias("assembler"),
+        F.regexp_extract(stem, r"^(.*)_([^_]*)\z", 2).alias("subset"),
         F.col("rec_no").cast("int").alias("rec_no"),
         F.regexp_extract("header", r"^>([^ ]*)", 1).alias("contig_id"),
         "header",
@@ -58,7 +58,7 @@ def ingest_contigs(records: DataFrame) -> DataFrame:
         lambda e, i: F.array_position(F.col("_k"), e["k"]) == i + 1,
     )
     df = df.withColumn("attrs", F.map_from_entries(first)).drop("_k", "_v")
-    depth_txt = F.regexp_replace(F.col("attrs")["depth"], "x$", "")
+    depth_txt = F.regexp_replace(F.col("attrs")["depth"], r"x\z", "")
     depth = F.expr("try_cast(regexp_replace(attrs['depth'], 'x$', '') AS DOUBLE)")
     circ = F.col("attrs")["circular"]
     return df.select(

@@ -27,8 +27,8 @@ from isoforge.functions.columns import (
 from isoforge.functions.kmers import string_buffers
 from isoforge.session import spread
 
-SHORT_FILE_RE = r"^(.*)_([12])\.fastq\.gz$"
-LONG_FILE_RE = r"^(.*)\.fastq\.gz$"
+SHORT_FILE_RE = r"^(.*)_([12])\.fastq\.gz\z"
+LONG_FILE_RE = r"^(.*)\.fastq\.gz\z"
 
 
 def _valid(records: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def pair_mates(reads: DataFrame) -> DataFrame:
 def trim_poly_g(reads: DataFrame, seq="seq", qual="qual", min_run: int = 10, out="g_trimmed") -> DataFrame:
     """Cut a trailing run of at least ``min_run`` 'G' from the sequence and as many
     characters from the quality; ``out`` records how many were removed."""
-    g = F.length(F.regexp_extract(F.col(seq), "(G*)$", 1))
+    g = F.length(F.regexp_extract(F.col(seq), r"(G*)\z", 1))
     cut = F.when(g >= min_run, g).otherwise(F.lit(0))
     keep = F.length(seq) - F.col(out)
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isoforge.operators import catalog as cat
-from isoforge.session import run_dir
+from isoforge.session import cut_lineage, run_dir
 from isoforge.sources import sheets as sheet_files
 from isoforge.sources.tables import read_table
 
@@ -200,7 +200,8 @@ FROM merged
 def build_sample_sheets(spark: SparkSession, root: str) -> DataFrame:
     """The entry job: catalogues to hybrid, long and short sheets, merged into the stored
     sheets, written as three CSV sheets and returned as rows."""
-    sheets = cat.build_sample_sheets(runs(spark, root), read_table(spark, root, "sheet_rows"))
+    sheets = cut_lineage(cat.build_sample_sheets(runs(spark, root), read_table(spark, root, "sheet_rows")))
+    sheet_files.write_sample_sheets(sheets, run_dir(spark, "sheets"))
     return sheets
 
 
@@ -213,7 +214,7 @@ FROM merged
 
 def write_sample_sheets(spark: SparkSession, root: str) -> DataFrame:
     """Write the built sheets as three CSV sheets and return their lines read back."""
-    sheets = build_sample_sheets(spark, root)
+    sheets = cat.build_sample_sheets(runs(spark, root), read_table(spark, root, "sheet_rows"))
     out = run_dir(spark, "sheets")
     sheet_files.write_sample_sheets(sheets, out)
     return sheet_files.read_written_sheets(spark, out)

@@ -160,7 +160,7 @@ def contig_read_depth(spark: SparkSession, root: str, k: int = 21) -> DataFrame:
     sheets = cat.build_sample_sheets(cat.project_runinfo(read_table(spark, root, "run_catalogue")), read_table(spark, root, "sheet_rows"))
     runs = (
         sheets.filter((F.col("assembly_type") == "hybrid") & F.col("long_filename").isNotNull())
-        .select("library_ID", "sample", F.regexp_replace("long_filename", r"\.fastq\.gz$", "").alias("run"))
+        .select("library_ID", "sample", F.regexp_replace("long_filename", r"\.fastq\.gz\z", "").alias("run"))
         .groupBy("library_ID", "sample")
         .agg(F.min("run").alias("run"))
     )
@@ -198,7 +198,7 @@ def hybrid_long_runs(spark: SparkSession, root: str) -> DataFrame:
     sheets = cat.build_sample_sheets(cat.project_runinfo(read_table(spark, root, "run_catalogue")), read_table(spark, root, "sheet_rows"))
     return (
         sheets.filter((F.col("assembly_type") == "hybrid") & F.col("long_filename").isNotNull())
-        .select("library_ID", "sample", F.regexp_replace("long_filename", r"\.fastq\.gz$", "").alias("run"))
+        .select("library_ID", "sample", F.regexp_replace("long_filename", r"\.fastq\.gz\z", "").alias("run"))
         .groupBy("library_ID", "sample")
         .agg(F.min("run").alias("run"))
     )
@@ -215,7 +215,7 @@ METRICS_COLUMNS = [
 def assembly_metrics(spark: SparkSession, root: str, run_date: str | None = None, assembler: str = "Autocycler") -> DataFrame:
     """The 20-column metrics row per hybrid sample: kept long-read statistics, cluster
     statistics, clustering score and consensus statistics, led by the polished FASTA's
-    path. ``run_date`` (yyyy-MM-dd) defaults to the current date."""
+    path. ``run_date`` (yyyyMMdd) defaults to the current date."""
     runs = hybrid_long_runs(spark, root)
     reads = rd.ingest_long_reads(read_table(spark, root, "long_read_records")).join(runs.select("run").distinct(), "run", "left_semi")
     rstats = lr.read_stats(lr.kept_long_reads(reads)).join(runs, "run").drop("run")
@@ -227,7 +227,7 @@ def assembly_metrics(spark: SparkSession, root: str, run_date: str | None = None
     samples = cstats.select("library_ID", "sample").unionByName(cons.select("library_ID", "sample")).distinct()
     k = ["library_ID", "sample"]
     out = samples.join(rstats, k, "left").join(cstats, k, "left").join(score, k, "left").join(cons, k, "left")
-    date = F.lit(run_date) if run_date else F.date_format(F.current_date(), "yyyy-MM-dd")
+    date = F.lit(run_date) if run_date else F.date_format(F.current_date(), "yyyyMMdd")
     path = F.concat(F.lit("results/"), F.col("library_ID"), F.lit("/hybrid_assembly/"), F.col("sample"), F.lit("/qc/Polypolish/"), F.col("sample"), F.lit("_polypolish.fasta"))
     return out.select(
         path.alias("path"),
@@ -334,7 +334,7 @@ def consensus_assembly(spark: SparkSession, root: str, k_depth: int = 21) -> Dat
     )
 
 
-def candidate_assemblies(spark: SparkSession, root: str, ks=(41, 61), min_count: int = 3, min_len: int = 500) -> DataFrame:
+def candidate_assemblies(spark: SparkSession, root: str, ks=(41, 61), min_count: int = 3) -> DataFrame:
     """The assembly ensemble of every hybrid sample: for each read subset and each k, a
     de Bruijn assembly of the subset's kept long reads (solid k-mers seen ``min_count``
     times, graph cleaned and compacted), plus the imported candidate contigs."""
@@ -353,7 +353,7 @@ def candidate_assemblies(spark: SparkSession, root: str, ks=(41, 61), min_count:
     built = []
     for k in ks:
         edges = cut_lineage(lr.debruijn_graph(sub_reads, k, min_count, key="asm").select("asm", "edge", "depth"))
-        units = compact_unitigs(clean_edges(edges, k, key=("asm",)), k, key=("asm",)).filter(F.col("length") >= min_len)
+        units = compact_unitigs(clean_edges(edges, k, key=("asm",)), k, key=("asm",))
         built.append(units.withColumn("assembler", F.lit(f"debruijn_k{k}")))
     assembled = built[0]
     for b in built[1:]:
@@ -385,7 +385,7 @@ def hybrid_assembly(spark: SparkSession, root: str) -> DataFrame:
     sheets = cat.build_sample_sheets(cat.project_runinfo(read_table(spark, root, "run_catalogue")), read_table(spark, root, "sheet_rows"))
     runs = (
         sheets.filter((F.col("assembly_type") == "hybrid") & F.col("short_R1_filename").isNotNull())
-        .select("library_ID", "sample", F.regexp_replace("short_R1_filename", r"_1\.fastq\.gz$", "").alias("run"))
+        .select("library_ID", "sample", F.regexp_replace("short_R1_filename", r"_1\.fastq\.gz\z", "").alias("run"))
         .join(draft.select("library_ID", "sample").distinct(), ["library_ID", "sample"], "left_semi")
         .distinct()
     )

@@ -65,7 +65,7 @@ def export_alignments(spark: SparkSession, root: str) -> DataFrame:
     keyed = aln.withColumn("_line", pl.sam_line(aln))
     return keyed.join(
         paths.select(path_part("path", 1).alias("library_ID"), path_part("path", 3).alias("sample"),
-                     F.regexp_extract("path", r"_R([12])_alignment\.sam$", 1).cast("int").alias("mate"), "path", "line_no",
+                     F.regexp_extract("path", r"_R([12])_alignment\.sam\z", 1).cast("int").alias("mate"), "path", "line_no",
                      F.col("qname").alias("read_id"), F.col("rname").alias("contig_id"), (F.col("pos") - 1).cast("long").alias("pos"),
                      F.when(F.col("flag").bitwiseAND(16) != 0, "-").otherwise("+").alias("strand"),
                      (F.col("flag").bitwiseAND(256) != 0).alias("secondary")),
@@ -161,7 +161,7 @@ def align_reads(spark: SparkSession, root: str) -> DataFrame:
     sheets = cat.build_sample_sheets(cat.project_runinfo(read_table(spark, root, "run_catalogue")), read_table(spark, root, "sheet_rows"))
     runs = (
         sheets.filter((F.col("assembly_type") == "hybrid") & F.col("short_R1_filename").isNotNull())
-        .select("library_ID", "sample", F.regexp_replace("short_R1_filename", r"_1\.fastq\.gz$", "").alias("run"))
+        .select("library_ID", "sample", F.regexp_replace("short_R1_filename", r"_1\.fastq\.gz\z", "").alias("run"))
         .distinct()
     )
     reads = rd.ingest_short_reads(read_table(spark, root, "short_read_records")).join(runs.select("run").distinct(), "run", "left_semi")

@@ -57,13 +57,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` reliably in the checkpoint folder and return it.
+    """Write ``df`` as Parquet below the checkpoint folder and return it as read from there.
 
     Used between iterations of loops so plans stay short and a lost executor does not
-    force recomputation from the start.
+    force recomputation from the start. A file has a known size; a checkpointed plan would
+    keep its estimate, which every self-join of a loop multiplies.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df):
@@ -71,9 +73,10 @@ def spread(df):
 
     A table stored as few large row groups scans as few partitions; spreading it
     round-robin costs one shuffle of its rows but lets every core run the kernel. Scans
-    that already have enough partitions (the usual case on a cluster) are left alone.
+    of many files (the usual case on a cluster) are left alone. Only file names are looked
+    at, so no job runs for it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df

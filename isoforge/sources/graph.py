@@ -20,8 +20,8 @@ def ingest_graph(lines: DataFrame) -> DataFrame:
     steps = F.transform(
         F.split(field(3), ","),
         lambda s: F.struct(
-            F.regexp_extract(s, r"^(.*)[+-]$", 1).cast("long").alias("segment_id"),
-            F.regexp_extract(s, r"([+-])$", 1).alias("strand"),
+            F.regexp_extract(s, r"^(.*)[+-]\z", 1).cast("long").alias("segment_id"),
+            F.regexp_extract(s, r"([+-])\z", 1).alias("strand"),
         ),
     )
     dp = F.regexp_extract("line", r"\tDP:f:([^\t]*)", 1)

@@ -10,6 +10,10 @@ from isoforge.operators.catalog import ASSEMBLY_TYPES, RUNINFO_COLUMNS, SHEET_CO
 from isoforge.sources.text import read_csv_by_name, read_lines
 
 
+# Values keep their outer spaces, and quotes are doubled as other CSV readers expect.
+VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+
 def read_runinfo_csv(spark: SparkSession, paths) -> DataFrame:
     """Load run catalogue CSVs of any number of projects into the typed runs table.
 
@@ -17,7 +21,7 @@ def read_runinfo_csv(spark: SparkSession, paths) -> DataFrame:
     made of digits stay text) and a file lacking a required column is an error.
     """
     raw = read_csv_by_name(spark, paths, RUNINFO_COLUMNS, required=RUNINFO_COLUMNS)
-    raw = raw.withColumn("source_file", F.regexp_extract("file", r"([^/]*)$", 1)).drop("file")
+    raw = raw.withColumn("source_file", F.regexp_extract("file", r"([^/]*)\z", 1)).drop("file")
     return project_runinfo(raw.withColumn("bases", F.col("bases").cast("long")))
 
 
@@ -47,7 +51,7 @@ def write_sample_sheets(sheets: DataFrame, out_root: str) -> dict[str, str]:
     for t in ASSEMBLY_TYPES:
         target = f"{out_root}/{stored_sheet_path(t)}"
         rows = sheets.filter(F.col("assembly_type") == t).select(*SHEET_COLUMNS).orderBy(F.col("BioSample").asc_nulls_first())
-        rows.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(target)
+        rows.write.mode("overwrite").options(header=True, emptyValue="", **VERBATIM).csv(target)
         written[t] = target
     return written
 
@@ -67,7 +71,7 @@ def read_written_sheets(spark: SparkSession, out_root: str) -> DataFrame:
         parsed = data.join(counts, "file").select(
             F.lit(stored_sheet_path(t)).alias("path"),
             (F.col("_off") + F.col("line_no") - 1).alias("line_no"),
-            F.from_csv("line", schema).alias("r"),
+            F.from_csv("line", schema, VERBATIM).alias("r"),
         )
         frames.append(parsed.select("path", "line_no", *[F.col("r")[c].alias(c) for c in SHEET_COLUMNS]))
     out = frames[0]

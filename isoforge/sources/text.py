@@ -38,7 +38,7 @@ def number_lines(df: DataFrame, file_col: str, block_col: str) -> DataFrame:
     )
 
 
-def read_csv_by_name(spark: SparkSession, paths, columns, required=None, max_fields: int = 128) -> DataFrame:
+def read_csv_by_name(spark: SparkSession, paths, columns, required=None) -> DataFrame:
     """Read CSV files whose first line is a header, binding every column by its name.
 
     Files may order their columns differently; a column absent from a file is null
@@ -46,6 +46,9 @@ def read_csv_by_name(spark: SparkSession, paths, columns, required=None, max_fie
     (an empty field is null) with ``file`` and ``line_no`` (0-based data line).
     """
     lines = read_lines(spark, paths)
+    # A header has at most one column more than it has commas.
+    width = F.max(F.length("line") - F.length(F.replace("line", F.lit(","), F.lit(""))))
+    max_fields = 1 + (lines.filter(F.col("line_no") == 0).agg(width).first()[0] or 0)
     generic = ", ".join(f"_c{i} STRING" for i in range(max_fields))
     parsed = lines.withColumn("_f", F.from_csv("line", generic))
     fields = F.array(*[F.col("_f")[f"_c{i}"] for i in range(max_fields)])

@@ -17,6 +17,9 @@ from isoforge.operators import catalog as cat
 from isoforge.operators import reads as rd
 from isoforge.sources.fastq import READS_SCHEMA
 
+# Download tools keep remote file times, so a new file may look old; none is too old.
+ANY_AGE = "36500d"
+
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("file", T.StringType()),
@@ -38,12 +41,17 @@ def stream_read_ingest(spark: SparkSession, landing: str, out: str, checkpoint:
     """Ingest FASTQ record files as they land in ``landing``: valid records are appended
     to ``{out}/reads`` (partitioned by batch and run), malformed ones to
     ``{out}/quarantine``. Short-read files ('_1'/'_2' suffix) and long-read files are
-    told apart by name. Returns the reads table as it stands after all available files."""
+    told apart by name. ``{out}/files`` lists the FASTQ files ingested; one that lands again
+    under another name adds nothing. Returns the reads table as it stands after all available files."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        name = F.regexp_extract("file", r"([^/]*)$", 1)
-        short = batch.filter(name.rlike(r"_[12]\.fastq\.gz$"))
-        long_ = batch.filter(~name.rlike(r"_[12]\.fastq\.gz$"))
+        if _exists(spark, f"{out}/files"):
+            held = spark.read.schema("file string, batch long").parquet(f"{out}/files").filter(F.col("batch") < batch_id)
+            batch = batch.join(held.select("file").distinct(), "file", "left_anti")
+        _append(batch.select("file").distinct().withColumn("batch", F.lit(batch_id).cast("long")), f"{out}/files", ["batch"])
+        name = F.regexp_extract("file", r"([^/]*)\z", 1)
+        short = batch.filter(name.rlike(r"_[12]\.fastq\.gz\z"))
+        long_ = batch.filter(~name.rlike(r"_[12]\.fastq\.gz\z"))
         cols = ["run", "mate", "read_ord", "read_id", "seq", "qual"]
         rows = rd.ingest_short_reads(short).select(*cols).unionByName(rd.ingest_long_reads(long_).select(*cols))
         _append(rows.withColumn("batch", F.lit(batch_id).cast("long")), f"{out}/reads", ["batch", "run"])
@@ -52,6 +60,7 @@ def stream_read_ingest(spark: SparkSession, landing: str, out: str, checkpoint:
     query = (
         spark.readStream.schema(RECORD_SCHEMA)
         .option("maxFilesPerTrigger", 1)
+        .option("maxFileAge", ANY_AGE)
         .parquet(landing)
         .writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
@@ -97,6 +106,7 @@ def stream_sheet_updates(spark: SparkSession, landing: str, stored_sheet_rows: D
     query = (
         spark.readStream.schema(catalogue_schema())
         .option("maxFilesPerTrigger", 1)
+        .option("maxFileAge", ANY_AGE)
         .parquet(landing)
         .writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
