@@ -31,8 +31,8 @@ from isoforge.llm.words import hash_shingles, hash_words, mix
 
 # Bits of an n-gram's hash that name its counter in the frequency table.
 COUNTER_BITS = 21
-# N-grams of the whole order in a fragment.
-FRAGMENT_NGRAMS = 1_000_000
+# N-grams of the whole order in a fragment; with fewer fragments, a pair has fewer partial counts.
+FRAGMENT_NGRAMS = 2_000_000
 # A set's prefix is longer than it must be by this part of the set.
 SURPLUS = 10
 # Texts from which on an n-gram ties its texts together instead of being counted for each pair.
