@@ -269,7 +269,7 @@ class ConsensusGraph:
         self.members = cut_lineage(trimmed.join(members, KEY))
         weights = ct.weight_trusted_assemblers(c.contigs.select(*KEY, "header")).select(*KEY, "consensus_weight")
         self.weighted = self.members.join(weights, KEY)
-        unitigs, paths = cs.compress_assemblies(self.members.select(*KEY, "seq"), k)
+        unitigs, paths = cs.compress_assemblies(self.members.select(*KEY, "seq", "circular"), k)
         self.unitigs = cut_lineage(unitigs)
         self.paths = cut_lineage(paths)
         self.anchors = cs.find_anchors(self.paths, self.members.select(*KEY, "cluster_id"))
