@@ -2,7 +2,8 @@
 
 Both read a folder of Parquet files with the file source, one file per micro-batch in
 arrival order. The streaming checkpoint records which files were processed, so a
-restart resumes after them and a file seen again is not read twice. Each micro-batch
+restart resumes after them and a file seen again is not read twice. Files count whatever
+their modification time, since download tools often keep the remote one. Each micro-batch
 writes into its own ``batch={id}`` folder with overwrite, so replaying a batch after a
 failure rewrites the same folder instead of adding rows twice.
 """
@@ -29,6 +30,10 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
+# The file source ignores files that are older than the newest one by more than this.
+ANY_AGE = "36500d"
+
+
 def _run_once(query) -> None:
     query.processAllAvailable()
     query.stop()
@@ -38,7 +43,11 @@ def stream_read_ingest(spark: SparkSession, landing: str, out: str, checkpoint:
     """Ingest FASTQ record files as they land in ``landing``: valid records are appended
     to ``{out}/reads`` (partitioned by batch and run), malformed ones to
     ``{out}/quarantine``. Short-read files ('_1'/'_2' suffix) and long-read files are
-    told apart by name. Returns the reads table as it stands after all available files."""
+    told apart by name. Records that an earlier batch has stored, such as a file that
+    lands again under another name, are not added again. Returns the reads table as it
+    stands after all available files."""
+    stored = T.StructType(READS_SCHEMA.fields[:-1] + [T.StructField("batch", T.LongType()), T.StructField("run", T.StringType())])
+    refused = T.StructType([T.StructField("file", T.StringType()), T.StructField("rec_no", T.LongType()), T.StructField("batch", T.LongType())])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         name = F.regexp_extract("file", r"([^/]*)$", 1)
@@ -46,12 +55,22 @@ def stream_read_ingest(spark: SparkSession, landing: str, out: str, checkpoint:
         long_ = batch.filter(~name.rlike(r"_[12]\.fastq\.gz$"))
         cols = ["run", "mate", "read_ord", "read_id", "seq", "qual"]
         rows = rd.ingest_short_reads(short).select(*cols).unionByName(rd.ingest_long_reads(long_).select(*cols))
+        bad = rd.quarantine(batch)
+        if _exists(spark, f"{out}/reads"):
+            # Only the folders of this batch's runs are read.
+            held = spark.read.schema(stored).parquet(f"{out}/reads").filter(F.col("batch") < batch_id)
+            held = held.join(rows.select("run").distinct(), "run", "left_semi").select("run", "mate", "read_ord")
+            rows = rows.join(held, ["run", "mate", "read_ord"], "left_anti").select(*cols)
+        if _exists(spark, f"{out}/quarantine"):
+            held = spark.read.schema(refused).parquet(f"{out}/quarantine").filter(F.col("batch") < batch_id)
+            bad = bad.join(held, ["file", "rec_no"], "left_anti")
         _append(rows.withColumn("batch", F.lit(batch_id).cast("long")), f"{out}/reads", ["batch", "run"])
-        _append(rd.quarantine(batch).withColumn("batch", F.lit(batch_id).cast("long")), f"{out}/quarantine", ["batch"])
+        _append(bad.withColumn("batch", F.lit(batch_id).cast("long")), f"{out}/quarantine", ["batch"])
 
     query = (
         spark.readStream.schema(RECORD_SCHEMA)
         .option("maxFilesPerTrigger", 1)
+        .option("maxFileAge", ANY_AGE)
         .parquet(landing)
         .writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
@@ -59,8 +78,7 @@ def stream_read_ingest(spark: SparkSession, landing: str, out: str, checkpoint:
         .start()
     )
     _run_once(query)
-    schema = T.StructType(READS_SCHEMA.fields[:-1] + [T.StructField("batch", T.LongType()), T.StructField("run", T.StringType())])
-    df = spark.read.schema(schema).parquet(f"{out}/reads")
+    df = spark.read.schema(stored).parquet(f"{out}/reads")
     return df.select("run", "mate", "read_ord", "read_id", F.length("seq").alias("length"), "seq", "qual")
 
 
@@ -97,6 +115,7 @@ def stream_sheet_updates(spark: SparkSession, landing: str, stored_sheet_rows: D
     query = (
         spark.readStream.schema(catalogue_schema())
         .option("maxFilesPerTrigger", 1)
+        .option("maxFileAge", ANY_AGE)
         .parquet(landing)
         .writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
