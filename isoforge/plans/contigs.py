@@ -277,10 +277,12 @@ class ConsensusGraph:
 
 
 def compress_assemblies(spark: SparkSession, root: str) -> DataFrame:
-    """One unitig graph per sample from its candidate contigs; each contig a path of
-    whole unitigs. Returns the path steps with each unitig's length."""
-    g = ConsensusGraph(spark, root)
-    return g.paths.join(g.unitigs.select("library_ID", "sample", "unitig", "length"), ["library_ID", "sample", "unitig"])
+    """One unitig graph per sample from all its candidate contigs, untrimmed; each contig a
+    path of whole unitigs that spells it. Returns the path steps with each unitig's length."""
+    from isoforge.operators import consensus as cs
+
+    unitigs, paths = cs.compress_assemblies(candidates(spark, root).select(*KEY, "seq", "circular"))
+    return paths.join(unitigs.select("library_ID", "sample", "unitig", "length"), ["library_ID", "sample", "unitig"])
 
 
 def find_anchors(spark: SparkSession, root: str) -> DataFrame:

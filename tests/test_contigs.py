@@ -84,3 +84,23 @@ def test_contig_distance_is_zero_to_itself_reverse_complement(spark):
     ]
     d = {(r.a_assembler, r.b_assembler): r.distance for r in ct.contig_distances(spark.createDataFrame(rows)).collect()}
     assert d[("a", "b")] == 0.0 and d[("a", "c")] > 0.9 and len(d) == 6
+
+
+def test_graph_spells_contigs_of_low_depth_and_odd_length(spark, tmp_path):
+    import random
+
+    rnd = random.Random(5)
+    seq = "".join(rnd.choice("ACGT") for _ in range(90))
+    # Made up for the test: the second contig is far shallower than the first, the other file has a short copy.
+    seqs = {("a", 0): seq, ("a", 1): "".join(rnd.choice("ACGT") for _ in range(70)), ("b", 0): seq[20:80]}
+    depths = {("a", 0): 100, ("a", 1): 1, ("b", 0): 50}
+    rows = [
+        Row(path=f"results/l/hybrid_assembly/s/{a}_01.fasta", rec_no=n, header=f">{n + 1} depth={depths[a, n]}x circular=False", seq=text)
+        for (a, n), text in seqs.items()
+    ]
+    spark.createDataFrame(rows, "path string, rec_no int, header string, seq string").write.parquet(f"{tmp_path}/candidate_contigs.parquet")
+    steps = {}
+    for r in jobs.compress_assemblies(spark, str(tmp_path)).collect():
+        steps.setdefault((r.assembler, r.rec_no), []).append((r.step, r.length))
+    # Unitigs along a path overlap by 51 bases.
+    assert {c: sum(n for _, n in own) - 51 * (len(own) - 1) for c, own in steps.items()} == {c: len(text) for c, text in seqs.items()}
