@@ -100,7 +100,7 @@ def _bytes(text: str | None) -> np.ndarray:
 def repeated_spans(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """Per distinct text (h1, h2): how many rows have it, and the spans of its repeated strings.
 
-    ``docs`` has the columns id, text, h1 and h2.
+    ``docs`` has the columns text, h1 and h2.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +118,8 @@ def repeated_spans(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     place = F.xxhash64("h1", "h2", "first")
     repeated = found.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.max("again").alias("again")).filter("low <> high or again")
     wanted = found.join(repeated.select("anchor"), "anchor").groupBy("h1", "h2").agg(F.collect_set(F.struct("first", "last", "anchor")).alias("wanted"))
-    classes = settle(docs.groupBy("h1", "h2").agg(F.max("id").alias("id"), F.count("*").alias("copies")), "texts")
-    wanted = settle(wanted.join(classes.select("h1", "h2", "id"), ["h1", "h2"]), "wanted_anchors")
+    classes = settle(docs.groupBy("h1", "h2").agg(F.count("*").alias("copies")), "texts")
+    wanted = settle(wanted, "wanted_anchors")
     total = wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0
     buckets = 1 + total // BUCKET_STRETCHES
 
@@ -131,8 +131,6 @@ def repeated_spans(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
                 yield pd.DataFrame(rows, columns=["bucket", "h1", "h2", "first", "stretch"])
 
     def sort(bucket: pd.DataFrame) -> pd.DataFrame:
-        # Rows repeated with one id and text bring their stretches again.
-        bucket = bucket.drop_duplicates(["h1", "h2", "first"], ignore_index=True)
         data = np.frombuffer(b"".join(bucket["stretch"]), np.uint8)
         sizes = bucket["stretch"].map(len).to_numpy()
         begins = np.cumsum(sizes) - sizes
@@ -148,7 +146,8 @@ def repeated_spans(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
         shift = own["first"].to_numpy() - begins[row[first]]
         return pd.DataFrame({"h1": own["h1"].to_numpy(), "h2": own["h2"].to_numpy(), "start": hits[first] + shift, "end": hits[final] + length + shift})
 
-    texts = docs.join(wanted, ["id", "h1", "h2"]).select("h1", "h2", "text", "wanted")
+    # One row of each distinct text, whether it has an id or not.
+    texts = docs.select("h1", "h2", "text").dropDuplicates(["h1", "h2"]).join(wanted, ["h1", "h2"]).select("h1", "h2", "text", "wanted")
     stretches = texts.mapInPandas(cut, "bucket long, h1 long, h2 long, first long, stretch binary")
     spans = settle(stretches.groupBy("bucket").applyInPandas(sort, "h1 long, h2 long, start long, end long"), "repeated_spans")
     return classes.select("h1", "h2", "copies"), spans.groupBy("h1", "h2").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
@@ -161,8 +160,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "doc
     Every byte covered by a string of ``length`` bytes that also starts anywhere else, in the
     same text or another, is removed; strings never cross texts. A null text is empty, and
     shorter texts stay whole. Repeated rows repeat their text, so they go. Rows without an id
-    are treated like all others, except that a text which only they have is compared by
-    copies alone. ``length`` must be 64 or more.
+    are treated like all others. ``length`` must be 64 or more.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"))

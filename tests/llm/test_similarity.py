@@ -136,3 +136,10 @@ def test_repeated_strings_of_odd_tables(spark):
     got = suffix_dedup.drop_repeated_strings(docs).collect()
     assert sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in got) == [(0, ""), (0, ""), (3, ""), (3, ""), (4, "short"), (4, "short")]
     assert suffix_dedup.drop_repeated_strings(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_without_id_repeat_strings_of_others(spark):
+    passage = " ".join(map(str, range(200)))
+    docs = frame(spark, [(None, f"one {passage}"), (7, f"{passage} two")])
+    got = suffix_dedup.drop_repeated_strings(docs).collect()
+    assert sorted(bytes(r["kept"]).decode() for r in got) == [" two", "one "]
