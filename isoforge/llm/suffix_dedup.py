@@ -3,7 +3,8 @@
 A byte goes if it lies in a string of ``length`` bytes that also starts elsewhere. All
 suffixes of a corpus needn't meet for that: the least hashed 32-gram within a string is its
 anchor, and equal strings have equal anchors. Only suffixes under anchors that occur again
-are sorted, in buckets of anchors. First their leading bytes are compared as in a multikey
+are sorted, in buckets of anchors. The strings of a frequent anchor are dealt to several
+buckets, and those found once in their bucket are then compared by fingerprint. First their leading bytes are compared as in a multikey
 quicksort, eight at a time. Suffixes that still agree share long prefixes; a blind trie
 orders them, which branches on fingerprints of ever longer blocks instead of reading their
 bytes. Groups of one leave at every level, and what stays together to the full length is
@@ -93,12 +94,22 @@ def repeated_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.n
     return np.sort(starts)
 
 
+def fingerprints(data: np.ndarray, length: int) -> np.ndarray:
+    """Fingerprints of all strings of ``length`` bytes."""
+    blocks, size = words_at_every_byte(data), 8
+    while size < length:
+        step = min(size, length - size)
+        blocks, size = _longer(blocks, step), size + step
+    return blocks
+
+
 def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
-def repeated_spans(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
-    """Per distinct text (h1, h2): how many rows have it, and the spans of its repeated strings.
+def dealt_stretches(docs: DataFrame, length: int) -> DataFrame:
+    """The stretches of all distinct texts under anchors that occur again, each with the
+    ``bucket`` it is sorted in. Those of a frequent anchor are ``dealt`` to several buckets.
 
     ``docs`` has the columns text, h1 and h2.
     """
@@ -116,9 +127,10 @@ def repeated_spans(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     found = settle(found, "anchors")
     # Copies of a text have the same places, so they alone make no anchor repeated.
     place = F.xxhash64("h1", "h2", "first")
-    repeated = found.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.max("again").alias("again")).filter("low <> high or again")
-    wanted = found.join(repeated.select("anchor"), "anchor").groupBy("h1", "h2").agg(F.collect_set(F.struct("first", "last", "anchor")).alias("wanted"))
-    classes = settle(docs.groupBy("h1", "h2").agg(F.count("*").alias("copies")), "texts")
+    repeated = found.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.max("again").alias("again"), F.count("*").alias("n")).filter("low <> high or again")
+    # An anchor with many stretches is dealt to several tasks.
+    repeated = repeated.select("anchor", F.ceil(F.col("n") / BUCKET_STRETCHES).alias("parts"))
+    wanted = found.join(repeated, "anchor").groupBy("h1", "h2").agg(F.collect_set(F.struct("first", "last", "anchor", "parts")).alias("wanted"))
     wanted = settle(wanted, "wanted_anchors")
     total = wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0
     buckets = 1 + total // BUCKET_STRETCHES
@@ -127,8 +139,27 @@ def repeated_spans(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
         for frame in frames:
             for h1, h2, text, own in zip(frame["h1"], frame["h2"], frame["text"], frame["wanted"], strict=True):
                 data = text.encode()
-                rows = [(w["anchor"] % buckets, h1, h2, w["first"], data[w["first"] : w["last"] + length]) for w in own]
-                yield pd.DataFrame(rows, columns=["bucket", "h1", "h2", "first", "stretch"])
+                rows = [
+                    ((w["anchor"] + (h1 ^ w["first"]) % w["parts"]) % buckets, h1, h2, w["first"], w["parts"] > 1, data[w["first"] : w["last"] + length])
+                    for w in own
+                ]
+                yield pd.DataFrame(rows, columns=["bucket", "h1", "h2", "first", "dealt", "stretch"])
+
+    # One row of each distinct text, whether it has an id or not.
+    texts = docs.select("h1", "h2", "text").dropDuplicates(["h1", "h2"]).join(wanted, ["h1", "h2"]).select("h1", "h2", "text", "wanted")
+    return texts.mapInPandas(cut, "bucket long, h1 long, h2 long, first long, dealt boolean, stretch binary")
+
+
+def repeated_spans(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Per distinct text (h1, h2): how many rows have it, and the spans of its repeated strings.
+
+    ``docs`` has the columns text, h1 and h2.
+    """
+
+    def located(bucket: pd.DataFrame, begins: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pd.DataFrame:
+        """Places in the joined stretches as places in their texts."""
+        shift = bucket["first"].to_numpy()[row] - begins[row]
+        return pd.DataFrame({"h1": bucket["h1"].to_numpy()[row], "h2": bucket["h2"].to_numpy()[row], "start": start + shift, "end": end + shift})
 
     def sort(bucket: pd.DataFrame) -> pd.DataFrame:
         data = np.frombuffer(b"".join(bucket["stretch"]), np.uint8)
@@ -142,14 +173,24 @@ def repeated_spans(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
         new[1:] = (hits[1:] != hits[:-1] + 1) | (row[1:] != row[:-1])
         first = np.nonzero(new)[0]
         final = np.append(first[1:], len(hits))[: len(first)] - 1
-        own = bucket.iloc[row[first]]
-        shift = own["first"].to_numpy() - begins[row[first]]
-        return pd.DataFrame({"h1": own["h1"].to_numpy(), "h2": own["h2"].to_numpy(), "start": hits[first] + shift, "end": hits[final] + length + shift})
+        here = located(bucket, begins, row[first], hits[first], hits[final] + length)
+        # Strings of dealt stretches may have their equals in other tasks: each goes on once.
+        apart = starts[np.repeat(bucket["dealt"].to_numpy(bool), strings)]
+        if not len(apart):
+            return here.assign(string=None, again=True)
+        string, at, times = np.unique(fingerprints(data, length)[apart], return_index=True, return_counts=True)
+        apart = apart[at]
+        there = located(bucket, begins, np.searchsorted(begins, apart, "right") - 1, apart, apart + length)
+        there = there.assign(string=string.astype(np.int64), again=times > 1)
+        return pd.concat([here.assign(string=None, again=True), there], ignore_index=True).astype({"string": "Int64"})
 
-    # One row of each distinct text, whether it has an id or not.
-    texts = docs.select("h1", "h2", "text").dropDuplicates(["h1", "h2"]).join(wanted, ["h1", "h2"]).select("h1", "h2", "text", "wanted")
-    stretches = texts.mapInPandas(cut, "bucket long, h1 long, h2 long, first long, stretch binary")
-    spans = settle(stretches.groupBy("bucket").applyInPandas(sort, "h1 long, h2 long, start long, end long"), "repeated_spans")
+    classes = settle(docs.groupBy("h1", "h2").agg(F.count("*").alias("copies")), "texts")
+    sorted_out = settle(dealt_stretches(docs, length).groupBy("bucket").applyInPandas(sort, "h1 long, h2 long, start long, end long, string long, again boolean"), "repeated_spans")
+    strings = sorted_out.filter("string is not null")
+    elsewhere = strings.groupBy("string").agg(F.count("*").alias("tasks")).filter("tasks > 1").select("string")
+    place = ["h1", "h2", "start", "end"]
+    # The spans of a task already cover what is repeated within it.
+    spans = sorted_out.filter("string is null").select(place).unionByName(strings.filter("not again").join(elsewhere, "string").select(place))
     return classes.select("h1", "h2", "copies"), spans.groupBy("h1", "h2").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 

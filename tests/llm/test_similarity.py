@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from isoforge.llm import ngram_join, suffix_dedup, vector_dedup
 from isoforge.llm.links import components, local_roots
@@ -107,9 +108,9 @@ def test_needed_collisions_follow_the_recall():
     assert vector_dedup.needed_collisions(0.5) > vector_dedup.needed_collisions(0.9999) > 8
 
 
-@pytest.mark.parametrize("length", [64, 400])
-def test_repeated_strings_match_all_windows(spark, monkeypatch, length):
-    monkeypatch.setattr(suffix_dedup, "BUCKET_STRETCHES", 50)
+@pytest.mark.parametrize(("length", "stretches"), [(64, 50), (400, 50), (400, 3)])
+def test_repeated_strings_match_all_windows(spark, monkeypatch, length, stretches):
+    monkeypatch.setattr(suffix_dedup, "BUCKET_STRETCHES", stretches)
     rows = corpus()
     data = {i: (t or "").encode() for i, t in rows}
     seen = {}
@@ -143,3 +144,12 @@ def test_texts_without_id_repeat_strings_of_others(spark):
     docs = frame(spark, [(None, f"one {passage}"), (7, f"{passage} two")])
     got = suffix_dedup.drop_repeated_strings(docs).collect()
     assert sorted(bytes(r["kept"]).decode() for r in got) == [" two", "one "]
+
+
+def test_no_bucket_holds_all_of_a_frequent_anchor(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BUCKET_STRETCHES", 10)
+    passage = " ".join(map(str, range(200)))
+    docs = frame(spark, [(n, f"{n} {passage} {n}") for n in range(300)])
+    docs = docs.select("text", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"))
+    sizes = [r["count"] for r in suffix_dedup.dealt_stretches(docs, 400).groupBy("bucket").count().collect()]
+    assert sum(sizes) >= 300 and max(sizes) < 100
