@@ -59,11 +59,12 @@ def contig_distances(spark: SparkSession, root: str) -> DataFrame:
 
 
 class ConsensusInputs:
-    """The shared intermediate tables of the consensus step for one folder of tables."""
+    """The shared intermediate tables of the consensus step for one folder of tables, from
+    ``contigs`` or else its imported candidates."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, contigs: DataFrame | None = None):
         # Reused several times below: materialise once in the checkpoint folder.
-        self.contigs = cut_lineage(kept_candidates(spark, root))
+        self.contigs = cut_lineage(kept_candidates(spark, root) if contigs is None else ct.filter_contig_depth(contigs))
         self.distances = cut_lineage(ct.contig_distances(self.contigs))
         self.clusters = cut_lineage(ct.cluster_contigs(self.contigs, self.distances))
         self.weighted = ct.weight_circular_plasmids(self.contigs)
@@ -260,10 +261,10 @@ def export_metrics(spark: SparkSession, root: str) -> DataFrame:
 class ConsensusGraph:
     """The unitig graph, paths and anchors of the kept, trimmed cluster members."""
 
-    def __init__(self, spark: SparkSession, root: str, k: int = 51):
+    def __init__(self, spark: SparkSession, root: str, k: int = 51, contigs: DataFrame | None = None):
         from isoforge.operators import consensus as cs
 
-        self.inputs = c = ConsensusInputs(spark, root)
+        self.inputs = c = ConsensusInputs(spark, root, contigs)
         trimmed = ct.trim_overlaps(c.contigs.select(*KEY, "seq", "length", "circular")).select(*KEY, "seq", "circular")
         members = c.kept.select(*KEY, "cluster_id")
         self.members = cut_lineage(trimmed.join(members, KEY))
@@ -308,13 +309,14 @@ def combine_clusters(spark: SparkSession, root: str) -> DataFrame:
     return cs.combine_clusters(resolved, g.unitigs, g.k)
 
 
-def consensus_assembly(spark: SparkSession, root: str, k_depth: int = 21) -> DataFrame:
+def consensus_assembly(spark: SparkSession, root: str, k_depth: int = 21, contigs: DataFrame | None = None) -> DataFrame:
     """The whole consensus step per hybrid sample: candidates compressed, clustered,
     checked, trimmed, resolved and combined into one draft, with each contig's depth
-    from the sample's kept long reads (lower median of its 21-mer counts)."""
+    from the sample's kept long reads (lower median of its 21-mer counts). Candidates are
+    ``contigs`` or else the imported ones."""
     from isoforge.operators import consensus as cs
 
-    g = ConsensusGraph(spark, root)
+    g = ConsensusGraph(spark, root, contigs=contigs)
     resolved = cs.resolve_bridges(g.paths, g.members.select(*KEY, "cluster_id"), g.anchors, g.weighted)
     draft = cut_lineage(cs.combine_clusters(resolved, g.unitigs, g.k))
     runs = hybrid_long_runs(spark, root)
@@ -340,6 +342,11 @@ def candidate_assemblies(spark: SparkSession, root: str, ks=(41, 61), min_count:
     """The assembly ensemble of every hybrid sample: for each read subset and each k, a
     de Bruijn assembly of the subset's kept long reads (solid k-mers seen ``min_count``
     times, graph cleaned and compacted), plus the imported candidate contigs."""
+    return ensemble(spark, root, ks, min_count).drop("header")
+
+
+def ensemble(spark: SparkSession, root: str, ks=(41, 61), min_count: int = 3) -> DataFrame:
+    """The rows of ``candidate_assemblies`` with the FASTA headers that carry weights."""
     from isoforge.operators.unitigs import clean_graph as clean_edges
     from isoforge.operators.unitigs import compact_unitigs
 
@@ -356,7 +363,9 @@ def candidate_assemblies(spark: SparkSession, root: str, ks=(41, 61), min_count:
     for k in ks:
         edges = cut_lineage(lr.debruijn_graph(sub_reads, k, min_count, key="asm").select("asm", "edge", "depth"))
         units = compact_unitigs(clean_edges(edges, k, key=("asm",)), k, key=("asm",))
-        built.append(units.withColumn("assembler", F.lit(f"debruijn_k{k}")))
+        # A circular contig holds each base once, without the overlap that closes it.
+        once = F.when(F.col("circular"), F.expr("substring(seq, 1, edges)")).otherwise(F.col("seq"))
+        built.append(units.withColumn("seq", once).withColumn("length", F.length("seq")).withColumn("assembler", F.lit(f"debruijn_k{k}")))
     assembled = built[0]
     for b in built[1:]:
         assembled = assembled.unionByName(b)
@@ -367,22 +376,22 @@ def candidate_assemblies(spark: SparkSession, root: str, ks=(41, 61), min_count:
     assembled = assembled.select(
         "library_ID", "sample", "assembler", "subset", (F.row_number().over(order) - 1).cast("int").alias("rec_no"),
         "length", "depth", "circular", "seq", F.lit(False).alias("imported"),
-    )
+    ).withColumn("header", F.concat(F.lit(">"), F.col("rec_no") + 1))
     imported = candidates(spark, root).select(
-        "library_ID", "sample", "assembler", "subset", "rec_no", "length", "depth", "circular", "seq", F.lit(True).alias("imported")
+        "library_ID", "sample", "assembler", "subset", "rec_no", "length", "depth", "circular", "seq", F.lit(True).alias("imported"), "header"
     )
     return assembled.unionByName(imported)
 
 
 def hybrid_assembly(spark: SparkSession, root: str) -> DataFrame:
-    """The hybrid pipeline per sample: consensus of the candidate assemblies, clean short
+    """The hybrid pipeline per sample: consensus of the built and imported assemblies, clean short
     reads placed on it, placements filtered by insert size, pileup and confident changes;
     returns the polished consensus contigs with their number of changes."""
     from isoforge.operators import polish as pl
     from isoforge.operators.align import align_reads as place
 
     draft = cut_lineage(
-        consensus_assembly(spark, root).select("library_ID", "sample", F.col("contig_id").cast("string").alias("contig_id"), "circular", "seq")
+        consensus_assembly(spark, root, contigs=ensemble(spark, root)).select("library_ID", "sample", F.col("contig_id").cast("string").alias("contig_id"), "circular", "seq")
     )
     sheets = cat.build_sample_sheets(cat.project_runinfo(read_table(spark, root, "run_catalogue")), read_table(spark, root, "sheet_rows"))
     runs = (

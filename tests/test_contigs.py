@@ -104,3 +104,21 @@ def test_graph_spells_contigs_of_low_depth_and_odd_length(spark, tmp_path):
         steps.setdefault((r.assembler, r.rec_no), []).append((r.step, r.length))
     # Unitigs along a path overlap by 51 bases.
     assert {c: sum(n for _, n in own) - 51 * (len(own) - 1) for c, own in steps.items()} == {c: len(text) for c, text in seqs.items()}
+
+
+def test_hybrid_assembly_starts_from_built_and_imported_contigs(spark, monkeypatch):
+    class Stop(Exception):
+        pass
+
+    def settled(contigs):
+        raise Stop({(r["sample"], r.assembler) for r in contigs.collect()})
+
+    # Made up for the test: the first sample has no imported contigs.
+    names = "library_ID string, sample string, assembler string, subset string, rec_no int, length int, depth double, circular boolean, seq string, imported boolean, header string"
+    rows = [("l", "reads only", "debruijn_k41", "01", 0, 4, 30.0, False, "ACGT", False, ">1"), ("l", "both", "flye", "01", 0, 4, 30.0, False, "ACGT", True, ">1")]
+    monkeypatch.setattr(jobs, "ensemble", lambda spark, root: spark.createDataFrame(rows, names), raising=False)
+    monkeypatch.setattr(jobs, "kept_candidates", lambda spark, root: spark.createDataFrame(rows[1:], names))
+    monkeypatch.setattr(jobs, "cut_lineage", settled)
+    with pytest.raises(Stop) as stop:
+        jobs.hybrid_assembly(spark, "")
+    assert stop.value.args[0] == {("reads only", "debruijn_k41"), ("both", "flye")}
