@@ -122,7 +122,9 @@ class ChunkEncoder:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(ends), np.int64)
         if self.lower:
-            data = _LOWERED[data]
+            # A capital letter may compose with a mark behind it where its small one doesn't.
+            alone = np.append(data[1:] < 0x80, True)
+            data = np.where(alone, _LOWERED[data], data)
         cut = self.cuts(data)
         cut[0] = True
         cut[ends[:-1][ends[:-1] < len(data)]] = True

@@ -11,7 +11,7 @@ from isoforge.session import run_dir
 from tests.llm.texts import SCHEMA, corpus, frame
 
 # Ways to write words, marks and white space that split patterns treat apart.
-TRICKY = ["it's 'tis don't!! <|endoftext|>", "  x  y  z\n\n q", "KK ≮ ≯ Å", "a,b.c-d_e 12 3", "CAN'T 'S ab'cd \t", "中文 字 ١٢"]
+TRICKY = ["it's 'tis don't!! <|endoftext|>", "  x  y  z\n\n q", "KK ≮ ≯ Å", "a,b.c-d_e 12 3", "CAN'T 'S ab'cd \t", "中文 字 ١٢", "J\u030c xH\u0331 T\u0308a W\u030a Y\u030aZ"]
 
 
 def file(name: str) -> str:
