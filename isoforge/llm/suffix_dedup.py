@@ -1,14 +1,14 @@
-"""Repeated byte strings of a fixed length, found by sorting suffixes deep and shallow.
+"""Repeated byte strings of a fixed length, found by refining groups of suffixes.
 
 A byte goes if it lies in a string of ``length`` bytes that also starts elsewhere. All
 suffixes of a corpus needn't meet for that: the least hashed 32-gram within a string is its
 anchor, and equal strings have equal anchors. Only suffixes under anchors that occur again
-are sorted, in buckets of anchors. The strings of a frequent anchor are dealt to several
-buckets, and those found once in their bucket are then compared by fingerprint. First their leading bytes are compared as in a multikey
-quicksort, eight at a time. Suffixes that still agree share long prefixes; a blind trie
-orders them, which branches on fingerprints of ever longer blocks instead of reading their
-bytes. Groups of one leave at every level, and what stays together to the full length is
-repeated.
+are compared, in buckets of anchors. The strings of a frequent anchor are dealt to several
+buckets, and those found once in their bucket are then compared by fingerprint.
+
+Within a bucket, suffixes are grouped by their first 16 bytes, and then by fingerprints of
+blocks that double in length. Groups of one leave at every level, and what stays together to
+the full length is repeated. Only equality counts, so suffixes are never put in order.
 """
 
 from __future__ import annotations
