@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isoforge.llm import byte_bpe, exact_dedup, line_dedup, ngram_join, packing, personal_data, quality, suffix_dedup, token_files, vector_dedup
+from isoforge.llm import byte_bpe, exact_dedup, line_dedup, ngram_join, packing, personal_data, quality, suffix_dedup, token_files, url_filter, vector_dedup
 from isoforge.session import run_dir
 from isoforge.sources.tables import read_table
 
@@ -93,3 +93,10 @@ def repeated_string_report(spark: SparkSession, root: str) -> DataFrame:
     kept = suffix_dedup.drop_repeated_strings(read_table(spark, root, "documents"), 400)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's address with the rule that settles it, or the verdict learned from those
+    that rules settle."""
+    rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    return url_filter.judge_urls(read_table(spark, root, "pages"), rules)
