@@ -32,6 +32,7 @@ def draft_contigs(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_extract("header", r"^>([^ ]*)", 1).alias("contig_id"),
         "rec_no",
         "header",
+        F.array_contains(F.split("header", " "), "circular=true").alias("circular"),
         "seq",
     )
 
@@ -170,4 +171,4 @@ def align_reads(spark: SparkSession, root: str) -> DataFrame:
         clean.select("run", F.col("read_id2").alias("read_id"), F.lit(2).alias("mate"), F.col("seq2").alias("seq"), F.col("qual2").alias("qual"))
     )
     mates = mates.join(runs, "run").drop("run")
-    return place(mates, draft_contigs(spark, root).select("library_ID", "sample", "contig_id", "seq"))
+    return place(mates, draft_contigs(spark, root).select("library_ID", "sample", "contig_id", "circular", "seq"))

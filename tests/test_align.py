@@ -1,7 +1,10 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Row
 
+from isoforge.functions.banded import align_batch
 from isoforge.operators.align import align_reads
 
 
@@ -9,30 +12,106 @@ def _rc(s):
     return s[::-1].translate(str.maketrans("ACGT", "TGCA"))
 
 
+def bases(rnd, n):
+    return "".join(rnd.choice("ACGT") for _ in range(n))
+
+
+def placements(spark, reads, contigs):
+    """Placed reads as {read: {(contig, position, strand, CIGAR, edits)}}."""
+    rows = [Row(library_ID="l", sample="s", read_id=i, mate=1, seq=s, qual="I" * len(s)) for i, s in reads.items()]
+    drafts = [Row(library_ID="l", sample="s", contig_id=i, seq=s, circular=c) for i, s, c in contigs]
+    got = {}
+    for r in align_reads(spark.createDataFrame(rows), spark.createDataFrame(drafts)).collect():
+        cigar = "".join(f"{op['len']}{op['op']}" for op in r.cigar)
+        got.setdefault(r.read_id, set()).add((r.contig_id, r.pos, r.strand, cigar, r.nm))
+    return got
+
+
 def test_reads_are_placed_where_they_were_taken(spark):
     rnd = random.Random(2)
-    repeat = "".join(rnd.choice("ACGT") for _ in range(120))
-    contig = "".join(rnd.choice("ACGT") for _ in range(900)) + repeat + "".join(rnd.choice("ACGT") for _ in range(700)) + repeat + "".join(rnd.choice("ACGT") for _ in range(300))
-    truth, reads = {}, []
+    repeat = bases(rnd, 120)
+    contig = bases(rnd, 900) + repeat + bases(rnd, 700) + repeat + bases(rnd, 300)
+    truth, reads = {}, {}
     for n, (pos, strand, subs) in enumerate([(10, "+", 0), (500, "-", 2), (1500, "+", 5), (2000, "-", 0)]):
         s = list(contig[pos : pos + 100])
         for i in range(subs):
-            j = 7 + 17 * i
+            j = 7 + 17 * i + (i > 2) * 6
             s[j] = "A" if s[j] != "A" else "C"
-        s = "".join(s)
-        seq = s if strand == "+" else _rc(s)
-        reads.append(Row(library_ID="l", sample="s", read_id=f"r{n}", mate=1, seq=seq, qual="I" * 100))
-        truth[f"r{n}"] = (pos, strand, subs)
+        reads[f"r{n}"] = "".join(s) if strand == "+" else _rc("".join(s))
+        truth[f"r{n}"] = {("c1", pos, strand, "100M", subs)}
     # Made-up odd rows for the test: a read inside the repeat, a read far from everything, an N-only read.
-    reads.append(Row(library_ID="l", sample="s", read_id="rep", mate=1, seq=repeat[10:110], qual="I" * 100))
-    reads.append(Row(library_ID="l", sample="s", read_id="none", mate=1, seq="".join(rnd.choice("ACGT") for _ in range(100)), qual="I" * 100))
-    reads.append(Row(library_ID="l", sample="s", read_id="ns", mate=2, seq="N" * 60, qual="#" * 60))
-    contigs = [Row(library_ID="l", sample="s", contig_id="c1", seq=contig)]
-    out = align_reads(spark.createDataFrame(reads), spark.createDataFrame(contigs)).collect()
-    got = {}
-    for r in out:
-        got.setdefault(r.read_id, set()).add((r.pos, r.strand, r.nm))
-    for rid, (pos, strand, subs) in truth.items():
-        assert (pos, strand, subs) in got[rid]
-    assert {p for p, _, _ in got["rep"]} == {910, 1730}
-    assert "none" not in got and "ns" not in got
+    reads |= {"rep": repeat[10:110], "none": bases(rnd, 100), "ns": "N" * 60}
+    truth["rep"] = {("c1", 910, "+", "100M", 0), ("c1", 1730, "+", "100M", 0)}
+    assert placements(spark, reads, [("c1", contig, False)]) == truth
+
+
+def test_reads_over_gaps_origins_and_ends(spark):
+    rnd = random.Random(7)
+    line, circle, small = bases(rnd, 9000), bases(rnd, 5000), bases(rnd, 90)
+    other = dict(zip("ACGT", "CGTA", strict=True))
+    reads = {
+        "deletion": line[4000:4070] + line[4073:4150],
+        "insertion": line[6000:6050] + "GATTACA"[:4] + line[6050:6140],
+        "both": _rc(line[1000:1040] + line[1041:1090] + "TT" + line[1090:1150]),
+        "origin": circle[-60:] + circle[:90],
+        "origin reversed": _rc(circle[-20:] + circle[:50] + circle[51:130]),
+        "over the end": line[-140:] + other[line[-1]] * 5,
+        "before the start": other[line[0]] * 3 + line[:120],
+        "round and round": (small * 3)[30:180],
+    }
+    got = placements(spark, reads, [("line", line, False), ("circle", circle, True), ("small", small, True)])
+    cigars = {i: {(c, strand, nm) for c, _, strand, _, nm in found} for i, found in got.items()}
+    assert cigars == {
+        "deletion": {("line", "+", 3)},
+        "insertion": {("line", "+", 4)},
+        "both": {("line", "-", 3)},
+        "origin": {("circle", "+", 0)},
+        "origin reversed": {("circle", "-", 1)},
+        "over the end": {("line", "+", 5)},
+        "before the start": {("line", "+", 3)},
+        "round and round": {("small", "+", 0)},
+    }
+    assert {p for _, p, _, _, _ in got["origin"]} == {4940} and {c for *_, c, _ in got["origin"]} == {"150M"}
+    assert {p for _, p, _, _, _ in got["origin reversed"]} == {4980}
+    assert {(p, c) for _, p, _, c, _ in got["before the start"]} == {(0, "3S120M")}
+    assert {(p, c) for _, p, _, c, _ in got["over the end"]} == {(8860, "140M5S")}
+    assert {p for _, p, _, _, _ in got["round and round"]} == {30}
+    # Gaps stand as far left as equal bases allow.
+    for name, at, op, size in [("deletion", 4070, "D", 3), ("insertion", 6050, "I", 4)]:
+        ((_, pos, _, cigar, _),) = got[name]
+        before = int(cigar.split("M")[0])
+        assert f"{size}{op}" in cigar and pos + before <= at
+
+
+def fewest_edits(read, window):
+    """Edit distance of the read to any stretch of the window, cell by cell."""
+    row = [0] * (len(window) + 1)
+    for i, base in enumerate(read, 1):
+        last, row = row, [i]
+        for j, other in enumerate(window, 1):
+            row.append(min(last[j - 1] + (base != other), last[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_edits_are_the_fewest_and_spelled_by_the_cigar():
+    rnd = random.Random(4)
+    reads, windows = [], []
+    for _ in range(300):
+        window = "".join(rnd.choice("AC" if rnd.random() < 0.5 else "ACGT") for _ in range(rnd.randrange(60, 90)))
+        read = list(window[10:-21])
+        for _ in range(rnd.randrange(6)):
+            at = rnd.randrange(len(read))
+            read[at : at + rnd.randrange(2)] = rnd.choice(["", "A", "G"])
+        reads.append("".join(read)), windows.append(window)
+    zeros = np.zeros(len(reads), np.int64)
+    starts, edits, cigars = align_batch(pa.array(reads), pa.array(windows), zeros, zeros + 10, 10)
+    for read, window, start, nm, cigar in zip(reads, windows, starts, edits, cigars, strict=True):
+        assert nm == fewest_edits(read, window)
+        at, place, spelled = 0, start, 0
+        for run in cigar:
+            n, op = run["len"], run["op"]
+            if op == "M":
+                spelled += sum(a != b for a, b in zip(read[at : at + n], window[place : place + n], strict=True))
+            spelled += n * (op != "M")
+            at, place = at + n * (op != "D"), place + n * (op in "MD")
+        assert at == len(read) and spelled == nm
