@@ -13,6 +13,7 @@ from isoforge.operators import longreads as lr
 from isoforge.operators import reads as rd
 from isoforge.session import cut_lineage, run_dir
 from isoforge.sources import fasta
+from isoforge.sources.publish import publish_text
 from isoforge.sources.tables import read_table
 
 KEY = ct.CONTIG_KEY
@@ -243,7 +244,7 @@ def assembly_metrics(spark: SparkSession, root: str, run_date: str | None = None
 
 def export_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Each hybrid sample's metrics row written as a tab-separated file with its header
-    (lists joined by ','), one folder per sample; returns the written rows as text."""
+    (lists joined by ','), one file per sample; returns the written rows as text."""
     m = assembly_metrics(spark, root)
     text = m.select(
         *[
@@ -251,10 +252,10 @@ def export_metrics(spark: SparkSession, root: str) -> DataFrame:
             for c_ in METRICS_COLUMNS
         ],
     )
-    out = run_dir(spark, "metrics")
-    text.withColumn("_lib", F.col("library_ID")).withColumn("_sample", F.col("sample")).repartition(
-        "_lib", "_sample"
-    ).write.mode("overwrite").partitionBy("_lib", "_sample").option("sep", "\t").option("header", True).csv(out)
+    text = cut_lineage(text)
+    lines = F.array(F.lit("\t".join(METRICS_COLUMNS)), F.array_join(F.array(*METRICS_COLUMNS), "\t", ""))
+    path = F.concat("library_ID", F.lit("/"), "sample", F.lit("/autocycler_assembly_metrics.tsv"))
+    publish_text(text, run_dir(spark, "metrics"), path, ["path"], F.array_join(lines, "\n"))
     return text
 
 

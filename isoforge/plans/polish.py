@@ -10,6 +10,7 @@ from isoforge.functions.kmers import decode, kmer_windows, word_columns
 from isoforge.operators import polish as pl
 from isoforge.session import cut_lineage, run_dir
 from isoforge.sources import graph as gfa
+from isoforge.sources.publish import publish_text
 from isoforge.sources.tables import read_table
 
 
@@ -46,15 +47,8 @@ def _write_sam(aln: DataFrame, drafts: DataFrame, out: str) -> None:
         F.col("rec_no").cast("long").alias("_o"),
     )
     body = aln.select("library_ID", "sample", "mate", "line_no", pl.sam_line(aln).alias("value"), F.col("line_no").alias("_o"))
-    (
-        sq.unionByName(body)
-        .repartitionByRange("library_ID", "sample", "mate", "line_no", "_o")
-        .sortWithinPartitions("library_ID", "sample", "mate", "line_no", "_o")
-        .select("library_ID", "sample", "mate", "value")
-        .write.mode("overwrite")
-        .partitionBy("library_ID", "sample", "mate")
-        .text(out)
-    )
+    path = F.concat("library_ID", F.lit("/"), "sample", F.lit("_R"), "mate", F.lit("_alignment.sam"))
+    publish_text(sq.unionByName(body), out, path, ["line_no", "_o"])
 
 
 def export_alignments(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +99,7 @@ def polish_contigs(spark: SparkSession, root: str) -> DataFrame:
     from isoforge.sources import fasta
 
     fasta.export_fasta(
-        polished.select(F.concat_ws("/", "library_ID", "sample").alias("path"), "rec_no", "header", "seq"), run_dir(spark, "polished")
+        polished.select(F.concat("library_ID", F.lit("/"), "sample", F.lit("_polypolish.fasta")).alias("path"), "rec_no", "header", "seq"), run_dir(spark, "polished")
     )
     return changes
 

@@ -9,6 +9,7 @@ from isoforge.operators import longreads as lr
 from isoforge.operators import reads as rd
 from isoforge.session import cut_lineage, run_dir
 from isoforge.sources import fastq
+from isoforge.sources.publish import publish_text
 from isoforge.sources.tables import read_table
 
 
@@ -136,8 +137,11 @@ def trim_adapters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Each pair routed to clean, unpaired or dropped after trimming and verdicts."""
-    return rd.route_pairs(pairs(spark, root)).select("run", "read_ord", "route", "seq1", "qual1", "seq2", "qual2")
+    """Each pair routed to clean, unpaired or dropped after trimming and verdicts; clean and
+    unpaired reads are written as gzipped FASTQ."""
+    routed = cut_lineage(rd.route_pairs(pairs(spark, root)))
+    fastq.export_routed(routed, run_dir(spark, "routed"))
+    return routed.select("run", "read_ord", "route", "seq1", "qual1", "seq2", "qual2")
 
 
 def qc_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -233,9 +237,8 @@ def short_read_qc(spark: SparkSession, root: str) -> DataFrame:
     """The whole short-read QC step: pair, trim, filter, route; clean and unpaired
     reads written as gzipped FASTQ; returns the per-run QC summary."""
     reads = short_reads(spark, root)
-    routed = rd.route_pairs(rd.pair_mates(reads))
-    out = run_dir(spark, "short-qc")
-    fastq.export_routed(routed, out)
+    routed = cut_lineage(rd.route_pairs(rd.pair_mates(reads)))
+    fastq.export_routed(routed, run_dir(spark, "short-qc"))
     return rd.qc_summary(reads, routed)
 
 
@@ -353,8 +356,8 @@ def export_qc_report(spark: SparkSession, root: str) -> DataFrame:
     )
     h = hist.groupBy("run").agg(F.sort_array(F.collect_list(F.struct("insert_size", "pairs", "is_peak"))).alias("insert_sizes"))
     report = s.join(pr, "run", "left").join(dup.select("run", "pairs", "distinct_pairs", "dup_rate"), "run", "left").join(h, "run", "left")
-    out = run_dir(spark, "qc-reports")
-    report.withColumn("_run", F.col("run")).write.mode("overwrite").partitionBy("_run").json(out)
+    report = cut_lineage(report)
+    publish_text(report, run_dir(spark, "qc-reports"), F.concat("run", F.lit("_qc_report.json")), ["run"], F.to_json(F.struct("*")))
     return report
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isoforge.functions.columns import path_part
+from isoforge.session import cut_lineage
+from isoforge.sources.publish import publish_text
 
 STEPS_TYPE = T.ArrayType(T.StructType([T.StructField("segment_id", T.LongType()), T.StructField("strand", T.StringType())]))
 
@@ -58,20 +60,13 @@ def graph_lines(graph: DataFrame) -> DataFrame:
 
 
 def export_graph(graph: DataFrame, out_dir: str) -> DataFrame:
-    """Write one GFA file per sample (header, then S, L and P lines); returns the lines."""
-    lines = graph_lines(graph)
-    header = graph.select("library_ID", "sample").distinct().select(
+    """Write one GFA file per sample, ``{library_ID}/{sample}.gfa``: the header, then S, L and
+    P lines. Returns the lines."""
+    lines = cut_lineage(graph_lines(graph))
+    header = lines.select("library_ID", "sample").distinct().select(
         "library_ID", "sample", F.lit(-1).alias("line_no"), F.lit("H").alias("record"), F.lit("H\tVN:Z:1.0").alias("line")
     )
-    order = F.when(F.col("record") == "H", 0).when(F.col("record") == "S", 1).when(F.col("record") == "L", 2).otherwise(3)
-    (
-        lines.unionByName(header)
-        .withColumn("_o", order)
-        .repartitionByRange("library_ID", "sample", "_o", "line_no")
-        .sortWithinPartitions("library_ID", "sample", "_o", "line_no")
-        .select("library_ID", "sample", F.col("line").alias("value"))
-        .write.mode("overwrite")
-        .partitionBy("library_ID", "sample")
-        .text(out_dir)
-    )
+    order = F.array_position(F.array(*map(F.lit, "HSLP")), F.col("record"))
+    rows = lines.unionByName(header).withColumn("_order", order)
+    publish_text(rows, out_dir, F.concat("library_ID", F.lit("/"), "sample", F.lit(".gfa")), ["_order", "line_no"], "line")
     return lines

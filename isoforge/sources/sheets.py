@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from isoforge.operators.catalog import ASSEMBLY_TYPES, RUNINFO_COLUMNS, SHEET_COLUMNS, project_runinfo, stored_sheet_path
+from isoforge.sources.publish import publish_text
 from isoforge.sources.text import read_csv_by_name, read_lines
 
 
@@ -40,48 +40,24 @@ def write_runinfo_csv(runs: DataFrame, out_dir: str) -> str:
     return out_dir
 
 
-def write_sample_sheets(sheets: DataFrame, out_root: str) -> dict[str, str]:
-    """Write the hybrid, long and short sheets as CSV with a header, also when empty.
-
-    Each sheet is stored under ``{out_root}/samples/{type}_assembly/bioproject_{type}_samples.csv``
-    as a CSV dataset (part files in sheet order, each with the header line); a
-    previous sheet there is replaced as a whole. Rows keep the order BioSample.
-    """
-    written = {}
-    for t in ASSEMBLY_TYPES:
-        target = f"{out_root}/{stored_sheet_path(t)}"
-        rows = sheets.filter(F.col("assembly_type") == t).select(*SHEET_COLUMNS).orderBy(F.col("BioSample").asc_nulls_first())
-        rows.write.mode("overwrite").options(header=True, emptyValue="", **VERBATIM).csv(target)
-        written[t] = target
-    return written
+def write_sample_sheets(sheets: DataFrame, out_root: str) -> DataFrame:
+    """Write the hybrid, long and short sheets as one CSV file each, with a header also when
+    empty: ``{out_root}/samples/{type}_assembly/bioproject_{type}_samples.csv``. A sheet that
+    is there already is replaced as a whole. Rows are in order of BioSample."""
+    spark = sheets.sparkSession
+    line = F.to_csv(F.struct(*SHEET_COLUMNS), {"emptyValue": "", **VERBATIM})
+    key = F.col("BioSample").isNotNull().cast("int")
+    rows = sheets.filter(F.col("assembly_type").isin(ASSEMBLY_TYPES)).select("assembly_type", key.alias("known"), "BioSample", line.alias("value"))
+    heads = spark.createDataFrame([(t, -1, None, ",".join(SHEET_COLUMNS)) for t in ASSEMBLY_TYPES], rows.schema)
+    path = F.concat(F.lit("samples/"), "assembly_type", F.lit("_assembly/bioproject_"), "assembly_type", F.lit("_samples.csv"))
+    return publish_text(heads.unionByName(rows), out_root, path, ["known", "BioSample", "value"])
 
 
 def read_written_sheets(spark: SparkSession, out_root: str) -> DataFrame:
     """Read the three written sheets back as text: one row per data line with the sheet
     path, the data line's 0-based position in the sheet and its seven values."""
-    frames = []
-    for t in ASSEMBLY_TYPES:
-        lines = read_lines(spark, f"{out_root}/{stored_sheet_path(t)}", pathGlobFilter="*.csv")
-        data = lines.filter(F.col("line_no") > 0)
-        # Part files hold consecutive slices of the sheet; offset each by the data lines of earlier parts.
-        counts = data.groupBy("file").agg(F.count("*").alias("_n"))
-        before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-        counts = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        schema = ", ".join(f"`{c}` STRING" for c in SHEET_COLUMNS)
-        parsed = data.join(counts, "file").select(
-            F.lit(stored_sheet_path(t)).alias("path"),
-            (F.col("_off") + F.col("line_no") - 1).alias("line_no"),
-            F.from_csv("line", schema, VERBATIM).alias("r"),
-        )
-        frames.append(parsed.select("path", "line_no", *[F.col("r")[c].alias(c) for c in SHEET_COLUMNS]))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def header_lines(spark: SparkSession, out_root: str) -> DataFrame:
-    """The first line of every written sheet file, to check each has its header."""
-    return read_lines(spark, [f"{out_root}/{stored_sheet_path(t)}" for t in ASSEMBLY_TYPES], pathGlobFilter="*.csv").filter(
-        F.col("line_no") == 0
-    )
+    paths = [stored_sheet_path(t) for t in ASSEMBLY_TYPES]
+    lines = read_lines(spark, [f"{out_root}/{p}" for p in paths]).filter(F.col("line_no") > 0)
+    schema = ", ".join(f"`{c}` STRING" for c in SHEET_COLUMNS)
+    rows = lines.select(F.substring_index("file", "/", -3).alias("path"), (F.col("line_no") - 1).alias("line_no"), F.from_csv("line", schema, VERBATIM).alias("row"))
+    return rows.select("path", "line_no", "row.*")
