@@ -42,20 +42,18 @@ def tile_contigs(contigs: DataFrame, key: list[str], overlap: int, tile: int = T
 
     def kernel(batches):
         for rb in batches:
-            cols = {c: [] for c in schema.fieldNames()}
-            seqs = rb.column("seq").to_pylist()
-            keys = {c: rb.column(c).to_pylist() for c in key + ["contig_id"]}
-            for i, (s, around) in enumerate(zip(seqs, rb.column("circular").to_pylist(), strict=True)):
+            rows, numbers, texts, lengths = [], [], [], []
+            for i, (s, around) in enumerate(zip(rb.column("seq").to_pylist(), rb.column("circular").to_pylist(), strict=True)):
                 s = s or ""
                 n = max(1, (len(s) + tile - 1) // tile)
                 whole = s + (s * (overlap // len(s) + 1))[:overlap] if around and s else s
-                for t in range(n):
-                    for c in key + ["contig_id"]:
-                        cols[c].append(keys[c][i])
-                    cols["tile_no"].append(t)
-                    cols["tile_seq"].append(whole[t * tile : (t + 1) * tile + overlap])
-                    cols["contig_length"].append(len(s))
-            yield pa.RecordBatch.from_pydict(cols)
+                rows += [i] * n
+                numbers += range(n)
+                texts += [whole[t * tile : (t + 1) * tile + overlap] for t in range(n)]
+                lengths += [len(s)] * n
+            keys = [rb.column(c).take(pa.array(rows, pa.int64())) for c in [*key, "contig_id"]]
+            columns = [*keys, pa.array(numbers, pa.int64()), pa.array(texts, pa.string()), pa.array(lengths, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
 
     return contigs.select(*key, "contig_id", "seq", circular.alias("circular")).mapInArrow(kernel, schema)
 

@@ -408,3 +408,24 @@ def clustering_score(verdicts: DataFrame, clusters: DataFrame, distances: DataFr
     return per.groupBy("library_ID", "sample").agg(
         ((F.sum(F.col("_b") * F.col("_w")) / F.sum("_w") + F.sum(F.col("_t") * F.col("_w")) / F.sum("_w")) / 2).alias("overall_clustering_score")
     )
+
+
+def rank_assemblers(named: DataFrame, contigs: DataFrame, clusters: DataFrame, verdicts: DataFrame, kept: DataFrame, subsets: int = 4) -> DataFrame:
+    """Compare the assemblers in ``named``, all candidate contigs before any filter.
+
+    An assembly is a sample's read subset with a contig in ``contigs``, those that pass the
+    depth filter; every assembler gets ``subsets`` of each sample. A passing cluster is a
+    replicon, recovered by an assembly that has exactly one contig of it in ``kept``."""
+    sample, assembly = ["library_ID", "sample"], ["library_ID", "sample", "assembler", "subset"]
+    samples = named.select(*sample).distinct().count()
+    passing = verdicts.filter("qc_pass")
+    replicons = passing.groupBy(*sample).agg(F.count("*").alias("replicons"))
+    made = contigs.select(*assembly).distinct().join(replicons, sample, "left")
+    made = made.groupBy("assembler").agg(F.count("*").alias("assemblies"), F.sum("replicons").alias("replicons"))
+    single = kept.groupBy(*assembly, "cluster_id").count().filter(F.col("count") == 1).groupBy("assembler").agg(F.count("*").alias("recovered"))
+    stray = clusters.join(passing, [*sample, "cluster_id"], "left_anti").groupBy("assembler").agg(F.count("*").alias("stray"))
+    rows = named.select("assembler").distinct().join(made, "assembler", "left").join(single, "assembler", "left").join(stray, "assembler", "left")
+    rows = rows.fillna(0, ["assemblies", "replicons", "recovered", "stray"])
+    recovery = F.when(F.col("replicons") > 0, F.col("recovered") / F.col("replicons"))
+    failed = subsets * samples - F.col("assemblies")
+    return rows.select("assembler", "assemblies", failed.alias("failed"), "replicons", "recovered", recovery.alias("recovery"), "stray")

@@ -104,6 +104,13 @@ def clustering_score(spark: SparkSession, root: str) -> DataFrame:
     return ct.clustering_score(c.verdicts, c.clusters, c.distances, c.contigs)
 
 
+def rank_assemblers(spark: SparkSession, root: str) -> DataFrame:
+    """Per assembler of the ensemble: its failed runs, how many of the replicons that the
+    cohort agrees on it recovered as exactly one contig, and its stray contigs."""
+    named, c = candidates(spark, root), ConsensusInputs(spark, root)
+    return ct.rank_assemblers(named, c.contigs, c.clusters, c.verdicts, c.kept)
+
+
 # ---------------------------------------------------------------- consensus drafts
 
 
