@@ -165,7 +165,7 @@ def count_partials(df: DataFrame, key_cols: list[str], seq_col: str, k: int) ->
             if rb.num_rows == 0:
                 continue
             keys = rb.select(key_cols)
-            gid = _group_ids(keys, key_cols)
+            gid = group_ids(keys, key_cols)
             for ridx, _pos, words, _fw in batch_windows(rb.column(seq_col), k):
                 g, uniq_words, counts = _distinct_counts(gid[ridx], words)
                 first_row = _first_row_of_group(gid)
@@ -230,7 +230,8 @@ def decode(k: int, prefix: str = "") -> Column:
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
-def _group_ids(keys: pa.RecordBatch, key_cols: list[str]) -> np.ndarray:
+def group_ids(keys: pa.RecordBatch, key_cols: list[str]) -> np.ndarray:
+    """Number the distinct keys of a batch from 0, per row."""
     if len(key_cols) == 1:
         enc = keys.column(0).dictionary_encode()
         return np.asarray(enc.indices.to_numpy(zero_copy_only=False), dtype=np.int64)

@@ -91,7 +91,8 @@ def align_reads(reads: DataFrame, contigs: DataFrame, k: int = 19, max_edits: in
     seeds = kmer_windows(spread(reads.select(*read, "_len", "seq")), [*read, "_len"], "seq", k).filter(F.col("pos") % SEED_STEP == 0)
     same = F.col("forward") == F.col("cfwd")
     diagonal = F.col("cpos") - F.when(same, F.col("pos")).otherwise(F.col("_len") - F.col("pos") - k)
-    hits = seeds.join(index, [*key, *words]).select(*read, "contig_id", F.when(same, "+").otherwise("-").alias("strand"), diagonal.alias("diagonal"))
+    # Spark takes the index for as small as the contigs, so it must be told not to broadcast it.
+    hits = seeds.join(index.hint("merge"), [*key, *words]).select(*read, "contig_id", F.when(same, "+").otherwise("-").alias("strand"), diagonal.alias("diagonal"))
     lengths = contigs.select(*key, "contig_id", "circular", F.length("seq").cast("long").alias("contig_length"))
     hits = hits.join(lengths, [*key, "contig_id"])
     # A placement over the origin has diagonals before the start or near the end: one of the two.
