@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from isoforge.functions.columns import LONG_SUFFIX, path_part
 from isoforge.functions.kmers import kmer_counts, kmer_windows, word_columns
@@ -166,30 +167,18 @@ def contig_read_depth(spark: SparkSession, root: str, k: int = 21) -> DataFrame:
     """Per draft contig: number of k-mer windows and the lower median of their counts
     among the sample's kept long reads."""
     d = drafts(spark, root).select("library_ID", "sample", "rec_no", "seq")
-    sheets = cat.build_sample_sheets(cat.project_runinfo(read_table(spark, root, "run_catalogue")), read_table(spark, root, "sheet_rows"))
-    runs = (
-        sheets.filter((F.col("assembly_type") == "hybrid") & F.col("long_filename").isNotNull())
-        .select("library_ID", "sample", F.regexp_replace("long_filename", r"\.fastq\.gz\z", "").alias("run"))
-        .groupBy("library_ID", "sample")
-        .agg(F.min("run").alias("run"))
-    )
-    reads = rd.ingest_long_reads(read_table(spark, root, "long_read_records"))
-    wanted = reads.join(runs.select("run").distinct(), "run", "left_semi")
-    kept = lr.kept_long_reads(wanted)
-    counts = kmer_counts(kept, ["run"], "seq", k)
-    words = word_columns(k)
-    wins = kmer_windows(d, ["library_ID", "sample", "rec_no"], "seq", k).join(runs, ["library_ID", "sample"], "left")
-    hits = wins.join(counts, ["run", *words], "left").select(
-        "library_ID", "sample", "rec_no", "run", F.coalesce("count", F.lit(0)).alias("c")
-    )
+    key, words = ["library_ID", "sample"], word_columns(k)
+    counts = kmer_counts(hybrid_long_reads(spark, root), key, "seq", k)
+    runs = hybrid_long_runs(spark, root).select(*key, F.lit(True).alias("has_run")).distinct()
+    # Spark takes k-mers for as small as the reads' file, so it must be told not to broadcast them.
+    wins = kmer_windows(d, [*key, "rec_no"], "seq", k).join(runs, key, "left")
+    hits = wins.join(counts.hint("merge"), [*key, *words], "left").select(*key, "rec_no", "has_run", F.coalesce("count", F.lit(0)).alias("c"))
     # Lower median from a histogram of window counts per contig: bounded by distinct counts.
-    hist = hits.groupBy("library_ID", "sample", "rec_no", "run", "c").agg(F.count("*").alias("_n"))
-    from pyspark.sql.window import Window
-
+    hist = hits.groupBy("library_ID", "sample", "rec_no", "has_run", "c").agg(F.count("*").alias("_n"))
     up = Window.partitionBy("library_ID", "sample", "rec_no").orderBy("c").rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("_cum", F.sum("_n").over(up)).withColumn("_tot", F.sum("_n").over(Window.partitionBy("library_ID", "sample", "rec_no")))
     med = hist.filter(F.col("_cum") * 2 >= F.col("_tot")).groupBy("library_ID", "sample", "rec_no").agg(
-        F.min("c").alias("_med"), F.first("_tot").alias("windows"), F.max(F.col("run").isNotNull()).alias("_has_run")
+        F.min("c").alias("_med"), F.first("_tot").alias("windows"), F.max("has_run").alias("_has_run")
     )
     all_contigs = d.select("library_ID", "sample", "rec_no")
     out = all_contigs.join(med, ["library_ID", "sample", "rec_no"], "left")
@@ -203,14 +192,26 @@ def contig_read_depth(spark: SparkSession, root: str, k: int = 21) -> DataFrame:
 
 
 def hybrid_long_runs(spark: SparkSession, root: str) -> DataFrame:
-    """(library_ID, sample, run) of every hybrid sample's long-read run, from the built sheets."""
+    """(library_ID, sample, run) of every hybrid sample's long-read runs, from the built sheets."""
     sheets = cat.build_sample_sheets(cat.project_runinfo(read_table(spark, root, "run_catalogue")), read_table(spark, root, "sheet_rows"))
-    return (
-        sheets.filter((F.col("assembly_type") == "hybrid") & F.col("long_filename").isNotNull())
-        .select("library_ID", "sample", F.regexp_replace("long_filename", r"\.fastq\.gz\z", "").alias("run"))
-        .groupBy("library_ID", "sample")
-        .agg(F.min("run").alias("run"))
-    )
+    named = sheets.filter((F.col("assembly_type") == "hybrid") & F.col("long_filename").isNotNull() & F.col("library_ID").isNotNull() & F.col("sample").isNotNull())
+    return named.select("library_ID", "sample", F.regexp_replace("long_filename", r"\.fastq\.gz\z", "").alias("run")).distinct()
+
+
+def hybrid_long_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Every hybrid sample's long reads that pass quality control, run by run, as one set: the
+    column ``run`` is {library_ID}/{sample}, and read numbers stay unique."""
+    key = ["library_ID", "sample"]
+    reads = rd.ingest_long_reads(read_table(spark, root, "long_read_records"))
+    return sample_long_reads(hybrid_long_runs(spark, root), reads).select(*key, *reads.columns)
+
+
+def sample_long_reads(runs: DataFrame, reads: DataFrame) -> DataFrame:
+    kept = lr.kept_long_reads(reads.join(runs.select("run").distinct(), "run", "left_semi"))
+    # A sample has a few runs.
+    place = F.row_number().over(Window.partitionBy("library_ID", "sample").orderBy("run")) - 1
+    rows = kept.join(runs.withColumn("place", place), "run")
+    return rows.withColumns({"run": F.concat_ws("/", "library_ID", "sample"), "read_ord": F.col("read_ord") + F.col("place") * (1 << 40)}).drop("place")
 
 
 METRICS_COLUMNS = [
@@ -225,13 +226,15 @@ def assembly_metrics(spark: SparkSession, root: str, run_date: str | None = None
     """The 20-column metrics row per hybrid sample: kept long-read statistics, cluster
     statistics, clustering score and consensus statistics, led by the polished FASTA's
     path. ``run_date`` (yyyyMMdd) defaults to the current date."""
-    runs = hybrid_long_runs(spark, root)
-    reads = rd.ingest_long_reads(read_table(spark, root, "long_read_records")).join(runs.select("run").distinct(), "run", "left_semi")
-    rstats = lr.read_stats(lr.kept_long_reads(reads)).join(runs, "run").drop("run")
-    c = ConsensusInputs(spark, root)
+    return metrics_rows(hybrid_long_reads(spark, root), ConsensusInputs(spark, root), consensus_stats(spark, root), run_date, assembler)
+
+
+def metrics_rows(reads: DataFrame, c: ConsensusInputs, cons: DataFrame, run_date: str | None = None, assembler: str = "Autocycler") -> DataFrame:
+    """The metrics row of each sample from its long reads, clusters and consensus statistics."""
+    names = reads.select("library_ID", "sample", "run").distinct()
+    rstats = lr.read_stats(reads).join(names, "run").drop("run")
     cstats = ct.cluster_stats(c.verdicts, c.clusters, c.distances, c.kept)
     score = ct.clustering_score(c.verdicts, c.clusters, c.distances, c.contigs)
-    cons = consensus_stats(spark, root)
     # Samples with an assembly: clusters from their candidates or a consensus draft.
     samples = cstats.select("library_ID", "sample").unionByName(cons.select("library_ID", "sample")).distinct()
     k = ["library_ID", "sample"]
@@ -252,17 +255,15 @@ def assembly_metrics(spark: SparkSession, root: str, run_date: str | None = None
 def export_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Each hybrid sample's metrics row written as a tab-separated file with its header
     (lists joined by ','), one file per sample; returns the written rows as text."""
-    m = assembly_metrics(spark, root)
-    text = m.select(
-        *[
-            (F.array_join(F.col(c_).cast("array<string>"), ",") if c_.startswith(("untrimmed_cluster", "trimmed_cluster")) else F.col(c_).cast("string")).alias(c_)
-            for c_ in METRICS_COLUMNS
-        ],
-    )
-    text = cut_lineage(text)
+    return write_metrics(assembly_metrics(spark, root), run_dir(spark, "metrics"))
+
+
+def write_metrics(metrics: DataFrame, out: str) -> DataFrame:
+    lists = [f.name for f in metrics.schema if f.dataType.typeName() == "array"]
+    text = cut_lineage(metrics.select(*((F.array_join(F.col(c).cast("array<string>"), ",") if c in lists else F.col(c).cast("string")).alias(c) for c in METRICS_COLUMNS)))
     lines = F.array(F.lit("\t".join(METRICS_COLUMNS)), F.array_join(F.array(*METRICS_COLUMNS), "\t", ""))
     path = F.concat("library_ID", F.lit("/"), "sample", F.lit("/autocycler_assembly_metrics.tsv"))
-    publish_text(text, run_dir(spark, "metrics"), path, ["path"], F.array_join(lines, "\n"))
+    publish_text(text, out, path, ["path"], F.array_join(lines, "\n"))
     return text
 
 
@@ -317,33 +318,34 @@ def combine_clusters(spark: SparkSession, root: str) -> DataFrame:
     return cs.combine_clusters(resolved, g.unitigs, g.k)
 
 
-def consensus_assembly(spark: SparkSession, root: str, k_depth: int = 21, contigs: DataFrame | None = None) -> DataFrame:
-    """The whole consensus step per hybrid sample: candidates compressed, clustered,
+def consensus_assembly(spark: SparkSession, root: str) -> DataFrame:
+    """The whole consensus step per hybrid sample: imported candidates compressed, clustered,
     checked, trimmed, resolved and combined into one draft, with each contig's depth
-    from the sample's kept long reads (lower median of its 21-mer counts). Candidates are
-    ``contigs`` or else the imported ones."""
+    from the sample's kept long reads (lower median of its 21-mer counts)."""
+    return with_depth(consensus_of(ConsensusGraph(spark, root)), hybrid_long_reads(spark, root))
+
+
+def consensus_of(g: ConsensusGraph) -> DataFrame:
+    """One sequence per passing cluster of a consensus graph."""
     from isoforge.operators import consensus as cs
 
-    g = ConsensusGraph(spark, root, contigs=contigs)
     resolved = cs.resolve_bridges(g.paths, g.members.select(*KEY, "cluster_id"), g.anchors, g.weighted)
-    draft = cut_lineage(cs.combine_clusters(resolved, g.unitigs, g.k))
-    runs = hybrid_long_runs(spark, root)
-    reads = rd.ingest_long_reads(read_table(spark, root, "long_read_records")).join(runs.select("run").distinct(), "run", "left_semi")
-    counts = kmer_counts(lr.kept_long_reads(reads), ["run"], "seq", k_depth)
-    words = word_columns(k_depth)
-    wins = kmer_windows(draft.select("library_ID", "sample", "cluster_id", "seq"), ["library_ID", "sample", "cluster_id"], "seq", k_depth)
-    hits = wins.join(runs, ["library_ID", "sample"]).join(counts, ["run", *words], "left").select(
-        "library_ID", "sample", "cluster_id", F.coalesce("count", F.lit(0)).alias("c")
-    )
-    from pyspark.sql.window import Window
-
-    hist = hits.groupBy("library_ID", "sample", "cluster_id", "c").agg(F.count("*").alias("_n"))
-    w = Window.partitionBy("library_ID", "sample", "cluster_id")
+    return cut_lineage(cs.combine_clusters(resolved, g.unitigs, g.k))
+
+
+def with_depth(draft: DataFrame, reads: DataFrame, k: int = 21) -> DataFrame:
+    """Consensus contigs with the lower median count of their k-mers among the sample's reads,
+    taken from a histogram of counts."""
+    key, words = ["library_ID", "sample"], word_columns(k)
+    counts = kmer_counts(reads, key, "seq", k)
+    wins = kmer_windows(draft.select(*key, "cluster_id", "seq"), [*key, "cluster_id"], "seq", k)
+    known = reads.select(*key).distinct()
+    hits = wins.join(known, key).join(counts.hint("merge"), [*key, *words], "left").select(*key, "cluster_id", F.coalesce("count", F.lit(0)).alias("c"))
+    hist = hits.groupBy(*key, "cluster_id", "c").agg(F.count("*").alias("_n"))
+    w = Window.partitionBy(*key, "cluster_id")
     hist = hist.withColumn("_cum", F.sum("_n").over(w.orderBy("c").rowsBetween(Window.unboundedPreceding, 0))).withColumn("_tot", F.sum("_n").over(w))
-    depth = hist.filter(F.col("_cum") * 2 >= F.col("_tot")).groupBy("library_ID", "sample", "cluster_id").agg(F.min("c").cast("long").alias("depth"))
-    return draft.join(depth, ["library_ID", "sample", "cluster_id"], "left").select(
-        "library_ID", "sample", F.col("cluster_id").alias("contig_id"), "length", "circular", "resolved", "depth", "seq"
-    )
+    depth = hist.filter(F.col("_cum") * 2 >= F.col("_tot")).groupBy(*key, "cluster_id").agg(F.min("c").cast("long").alias("depth"))
+    return draft.join(depth, [*key, "cluster_id"], "left").select(*key, F.col("cluster_id").alias("contig_id"), "length", "circular", "resolved", "depth", "seq")
 
 
 def candidate_assemblies(spark: SparkSession, root: str, ks=(41, 61), min_count: int = 3) -> DataFrame:
@@ -358,9 +360,8 @@ def ensemble(spark: SparkSession, root: str, ks=(41, 61), min_count: int = 3) ->
     from isoforge.operators.unitigs import clean_graph as clean_edges
     from isoforge.operators.unitigs import compact_unitigs
 
-    runs = hybrid_long_runs(spark, root)
-    reads = rd.ingest_long_reads(read_table(spark, root, "long_read_records")).join(runs.select("run").distinct(), "run", "left_semi")
-    kept = cut_lineage(lr.kept_long_reads(reads))
+    kept = cut_lineage(hybrid_long_reads(spark, root))
+    runs = kept.select("run", "library_ID", "sample").distinct()
     subsets = lr.subsample_reads(kept, lr.estimate_genome_size(kept))
     sub_reads = cut_lineage(
         kept.join(subsets.select("run", "subset", "read_ord"), ["run", "read_ord"]).select(
@@ -377,8 +378,6 @@ def ensemble(spark: SparkSession, root: str, ks=(41, 61), min_count: int = 3) ->
     assembled = built[0]
     for b in built[1:]:
         assembled = assembled.unionByName(b)
-    from pyspark.sql.window import Window
-
     assembled = assembled.withColumn("run", F.split("asm", r"\|")[0]).withColumn("subset", F.split("asm", r"\|")[1]).join(runs, "run")
     order = Window.partitionBy("library_ID", "sample", "assembler", "subset").orderBy(F.col("length").desc(), "seq")
     assembled = assembled.select(
@@ -393,29 +392,35 @@ def ensemble(spark: SparkSession, root: str, ks=(41, 61), min_count: int = 3) ->
 
 def hybrid_assembly(spark: SparkSession, root: str) -> DataFrame:
     """The hybrid pipeline per sample: consensus of the built and imported assemblies, clean short
-    reads placed on it, placements filtered by insert size, pileup and confident changes;
-    returns the polished consensus contigs with their number of changes."""
+    reads aligned to it with gaps and over circular origins, placements filtered by insert size,
+    pileup and confident changes. Returns the polished contigs with their number of changes;
+    they are written as one FASTA file per sample, beside its metrics row."""
+    from isoforge.plans.polish import clean_hybrid_mates
+
+    key = ["library_ID", "sample"]
+    graph = ConsensusGraph(spark, root, contigs=ensemble(spark, root))
+    draft = consensus_of(graph).select(*key, F.col("cluster_id").cast("string").alias("contig_id"), F.col("cluster_id").alias("rec_no"), "circular", "resolved", "seq")
+    mates = clean_hybrid_mates(spark, root).join(draft.select(*key).distinct(), key, "left_semi")
+    polished = cut_lineage(polish_draft(draft, cut_lineage(mates)))
+    out = run_dir(spark, "hybrid")
+    name = F.concat("library_ID", F.lit("/"), "sample", F.lit("_polypolish.fasta"))
+    header = F.concat(F.lit(">"), "contig_id", F.lit(" length="), F.length("seq"), F.lit(" circular="), F.col("circular").cast("string"))
+    fasta.export_fasta(polished.withColumns({"path": name, "header": header}), out)
+    stats = polished.groupBy(*key).agg(
+        F.sum(F.length("seq")).alias("consensus_assembly_bases"), F.count("*").alias("consensus_assembly_unitigs"), F.bool_and("resolved").alias("consensus_assembly_fully_resolved")
+    )
+    write_metrics(metrics_rows(hybrid_long_reads(spark, root), graph.inputs, stats), out)
+    return polished.select(*key, "contig_id", F.length("seq").alias("length"), "circular", "changes", "seq")
+
+
+def polish_draft(draft: DataFrame, mates: DataFrame) -> DataFrame:
+    """Contigs (library_ID, sample, contig_id, circular, seq) changed where the aligned reads
+    clearly agree on another base, an insertion or a deletion."""
     from isoforge.operators import polish as pl
     from isoforge.operators.align import align_reads as place
 
-    draft = cut_lineage(
-        consensus_assembly(spark, root, contigs=ensemble(spark, root)).select("library_ID", "sample", F.col("contig_id").cast("string").alias("contig_id"), "circular", "seq")
-    )
-    sheets = cat.build_sample_sheets(cat.project_runinfo(read_table(spark, root, "run_catalogue")), read_table(spark, root, "sheet_rows"))
-    runs = (
-        sheets.filter((F.col("assembly_type") == "hybrid") & F.col("short_R1_filename").isNotNull())
-        .select("library_ID", "sample", F.regexp_replace("short_R1_filename", r"_1\.fastq\.gz\z", "").alias("run"))
-        .join(draft.select("library_ID", "sample").distinct(), ["library_ID", "sample"], "left_semi")
-        .distinct()
-    )
-    reads = rd.ingest_short_reads(read_table(spark, root, "short_read_records")).join(runs.select("run").distinct(), "run", "left_semi")
-    clean = rd.route_pairs(rd.pair_mates(reads)).filter(F.col("route") == "clean")
-    mates = clean.select("run", F.col("read_id1").alias("read_id"), F.lit(1).alias("mate"), F.col("seq1").alias("seq"), F.col("qual1").alias("qual")).unionByName(
-        clean.select("run", F.col("read_id2").alias("read_id"), F.lit(2).alias("mate"), F.col("seq2").alias("seq"), F.col("qual2").alias("qual"))
-    ).join(runs, "run").drop("run")
-    aln = place(mates, draft.select("library_ID", "sample", "contig_id", "seq"))
-    aln = cut_lineage(aln.withColumn("line_no", F.monotonically_increasing_id()).withColumn("secondary", F.lit(False)).withColumn("mapq", F.lit(60)))
-    kept = cut_lineage(pl.filter_alignments(aln, pl.insert_size_bounds(aln)))
-    changes = pl.polish_changes(pl.pileup(kept), draft)
-    polished = pl.apply_changes(draft.withColumn("rec_no", F.col("contig_id").cast("int")).withColumn("header", F.concat(F.lit(">"), "contig_id")), changes)
-    return polished.select("library_ID", "sample", "contig_id", F.length("seq").alias("length"), "circular", "changes", "seq")
+    placed = place(mates, draft.select("library_ID", "sample", "contig_id", "circular", "seq"))
+    placed = cut_lineage(placed.withColumn("line_no", F.monotonically_increasing_id()))
+    kept = cut_lineage(pl.filter_alignments(placed, pl.insert_size_bounds(placed)))
+    circles = draft.filter("circular").select("library_ID", "sample", "contig_id", F.length("seq").alias("contig_length"))
+    return pl.apply_changes(draft, pl.polish_changes(pl.pileup(kept, circles=circles), draft))

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from isoforge.functions.columns import path_part
 from isoforge.functions.kmers import decode, kmer_windows, word_columns
+from isoforge.operators import catalog as cat
 from isoforge.operators import polish as pl
+from isoforge.operators import reads as rd
+from isoforge.operators.align import align_reads as align
 from isoforge.session import cut_lineage, run_dir
 from isoforge.sources import graph as gfa
 from isoforge.sources.publish import publish_text
@@ -146,13 +149,9 @@ def export_graph(spark: SparkSession, root: str) -> DataFrame:
     return gfa.export_graph(g, run_dir(spark, "gfa")).select("library_ID", "sample", "record", "line")
 
 
-def align_reads(spark: SparkSession, root: str) -> DataFrame:
-    """Clean short reads of each hybrid sample, mates separately, placed on the sample's
-    draft contigs: every placement with position, strand, CIGAR and edit count."""
-    from isoforge.operators import catalog as cat
-    from isoforge.operators import reads as rd
-    from isoforge.operators.align import align_reads as place
-
+def clean_hybrid_mates(spark: SparkSession, root: str) -> DataFrame:
+    """Clean short reads of each hybrid sample, mates apart: library_ID, sample, read_id, mate,
+    seq, qual."""
     sheets = cat.build_sample_sheets(cat.project_runinfo(read_table(spark, root, "run_catalogue")), read_table(spark, root, "sheet_rows"))
     runs = (
         sheets.filter((F.col("assembly_type") == "hybrid") & F.col("short_R1_filename").isNotNull())
@@ -161,8 +160,11 @@ def align_reads(spark: SparkSession, root: str) -> DataFrame:
     )
     reads = rd.ingest_short_reads(read_table(spark, root, "short_read_records")).join(runs.select("run").distinct(), "run", "left_semi")
     clean = rd.route_pairs(rd.pair_mates(reads)).filter(F.col("route") == "clean")
-    mates = clean.select("run", F.col("read_id1").alias("read_id"), F.lit(1).alias("mate"), F.col("seq1").alias("seq"), F.col("qual1").alias("qual")).unionByName(
-        clean.select("run", F.col("read_id2").alias("read_id"), F.lit(2).alias("mate"), F.col("seq2").alias("seq"), F.col("qual2").alias("qual"))
-    )
-    mates = mates.join(runs, "run").drop("run")
-    return place(mates, draft_contigs(spark, root).select("library_ID", "sample", "contig_id", "circular", "seq"))
+    mates = [clean.select("run", F.col(f"read_id{m}").alias("read_id"), F.lit(m).alias("mate"), F.col(f"seq{m}").alias("seq"), F.col(f"qual{m}").alias("qual")) for m in (1, 2)]
+    return mates[0].unionByName(mates[1]).join(runs, "run").drop("run")
+
+
+def align_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Clean short reads of each hybrid sample, mates separately, placed on the sample's
+    draft contigs: every placement with position, strand, CIGAR and edit count."""
+    return align(clean_hybrid_mates(spark, root), draft_contigs(spark, root).select("library_ID", "sample", "contig_id", "circular", "seq"))
