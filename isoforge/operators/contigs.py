@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from isoforge.functions.columns import file_name, path_part
-from isoforge.session import spread
+from isoforge.session import cut_lineage, spread
 from isoforge.functions.kmers import kmer_counts, string_buffers, word_columns
 
 CONTIG_KEY = ["library_ID", "sample", "assembler", "subset", "rec_no"]
@@ -211,7 +212,7 @@ def _median(values) -> float:
 
 def upgma_clusters(members: pd.DataFrame, pairs: pd.DataFrame, cutoff: float) -> pd.DataFrame:
     """Average-linkage clusters of one sample's contigs, merged while the least average
-    distance is under ``cutoff``; numbered by falling median length, then least member."""
+    distance is under ``cutoff``, as the column ``cluster``."""
     members = members.sort_values(["assembler", "subset", "rec_no"]).reset_index(drop=True)
     ids = list(zip(members["assembler"], members["subset"], members["rec_no"]))
     index = {c: i for i, c in enumerate(ids)}
@@ -252,28 +253,56 @@ def upgma_clusters(members: pd.DataFrame, pairs: pd.DataFrame, cutoff: float) ->
         active[y] = False
         d[y, :] = np.inf
         d[:, y] = np.inf
-    clusters = [clusters[i] for i in np.nonzero(active)[0]]
-    lengths = members["length"].to_numpy()
-    order = sorted(clusters, key=lambda c: (-_median(lengths[c]), min(c)))
-    cid = np.zeros(n, dtype=np.int32)
-    for number, c in enumerate(order, start=1):
-        cid[c] = number
-    out = members[["library_ID", "sample", "assembler", "subset", "rec_no"]].copy()
-    out["cluster_id"] = cid
-    return out
+    cluster = np.zeros(n, dtype=np.int32)
+    for number, i in enumerate(np.nonzero(active)[0], start=1):
+        cluster[clusters[i]] = number
+    return members[["library_ID", "sample", "assembler", "subset", "rec_no", "length"]].assign(cluster=cluster)
+
+
+def close_groups(contigs: DataFrame, distances: DataFrame, cutoff: float) -> DataFrame:
+    """``contigs`` with ``group``: contigs linked, directly or through others, by distances
+    under ``cutoff``. Average linkage never merges across groups, as no pair is close there."""
+    key = ["library_ID", "sample"]
+    nodes = cut_lineage(contigs.select(*CONTIG_KEY, "length").withColumn("node", F.monotonically_increasing_id()))
+    ends = [nodes.select(*key, *(F.col(c).alias(f"{e}_{c}") for c in CONTIG_KEY[2:]), F.col("node").alias(e)) for e in "ab"]
+    links = distances.filter(F.col("distance") < cutoff)
+    for e, end in zip("ab", ends, strict=True):
+        links = links.join(end, [*key, *(f"{e}_{c}" for c in CONTIG_KEY[2:])])
+    links = cut_lineage(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    groups = cut_lineage(nodes.select("node", F.col("node").alias("group")))
+    while True:
+        # Every contig takes the least group among its neighbours, and then that group's own.
+        near = links.join(groups.select(F.col("node").alias("b"), "group"), "b").groupBy(F.col("a").alias("node")).agg(F.min("group").alias("near"))
+        least = groups.join(near, "node", "left").select("node", F.least("group", "near").alias("least"), "group")
+        onward = groups.select(F.col("node").alias("least"), F.col("group").alias("onward"))
+        moved = cut_lineage(least.join(onward, "least").select("node", F.least("least", "onward").alias("new"), "group"))
+        if moved.filter(F.col("new") != F.col("group")).isEmpty():
+            return nodes.join(groups, "node").drop("node")
+        groups = moved.select("node", F.col("new").alias("group"))
 
 
 def cluster_contigs(contigs: DataFrame, distances: DataFrame, cutoff: float = 0.2) -> DataFrame:
-    """Per sample, average-linkage (UPGMA) clusters of the contigs, one per replicon.
+    """Per sample, average-linkage (UPGMA) clusters of the contigs, one per replicon, numbered
+    by falling median length, then least member.
 
-    The per-sample step works on that sample's contigs and their pair distances only,
-    grouped by sample with ``cogroup().applyInPandas``.
+    A sample is first split into groups that are close to each other; each group is clustered
+    by one task, from its own contigs and distances.
     """
-    members = fresh(contigs.select(*CONTIG_KEY, "length"))
-    return members.groupBy("library_ID", "sample").cogroup(fresh(distances).groupBy("library_ID", "sample")).applyInPandas(
-        lambda m, p: upgma_clusters(m, p, cutoff) if len(m) else pd.DataFrame(columns=CONTIG_KEY + ["cluster_id"]),
-        CLUSTER_SCHEMA,
-    ).transform(fresh)
+    key = ["library_ID", "sample", "group"]
+    groups = close_groups(contigs, distances, cutoff)
+    own = groups.select(*(F.col(c).alias(f"a_{c}" if c in CONTIG_KEY[2:] else c) for c in CONTIG_KEY), "group")
+    other = groups.select(*(F.col(c).alias(f"b_{c}" if c in CONTIG_KEY[2:] else c) for c in CONTIG_KEY), "group")
+    within = distances.join(own, own.columns[:-1]).join(other, other.columns)
+    found = fresh(groups).groupBy(*key).cogroup(fresh(within).groupBy(*key)).applyInPandas(
+        lambda m, p: upgma_clusters(m, p, cutoff).assign(group=m["group"].iat[0]) if len(m) else pd.DataFrame(columns=[*CONTIG_KEY, "length", "cluster", "group"]),
+        "library_ID string, sample string, assembler string, subset string, rec_no int, length int, cluster int, group long",
+    )
+    found = cut_lineage(found)
+    sizes = found.groupBy(*key, "cluster").agg(F.median("length").alias("median"), F.min(F.struct("assembler", "subset", "rec_no")).alias("least"))
+    # A sample has a few dozen clusters.
+    order = Window.partitionBy("library_ID", "sample").orderBy(F.desc("median"), "least")
+    numbers = sizes.select(*key, "cluster", F.row_number().over(order).alias("cluster_id"))
+    return found.join(numbers, [*key, "cluster"]).select(*CONTIG_KEY, "cluster_id")
 
 
 def assemblies_per_sample(contigs: DataFrame) -> DataFrame:

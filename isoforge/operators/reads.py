@@ -129,53 +129,68 @@ def filter_short_reads(reads: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- adapter trimming
 
-_BASE = np.full(256, 4, dtype=np.uint8)
-for _i, _b in enumerate(b"ACGT"):
-    _BASE[_b] = _i
-_COMP = np.array([3, 2, 1, 0, 4, 5], dtype=np.uint8)
-_PAD = 5
-
-
-def _padded(arr: pa.Array, width: int):
-    data, offsets = string_buffers(arr)
+def _planes(texts: pa.Array, words: int, turned: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Reads as bits, 64 bases to a word: two planes tell A, C, G and T apart, one marks other
+    letters and one the read itself. ``turned`` gives reverse complements. Shape: plane, word,
+    read."""
+    data, offsets = string_buffers(texts)
     lengths = np.diff(offsets)
-    idx = offsets[:-1, None] + np.arange(width)[None, :]
-    inside = np.arange(width)[None, :] < lengths[:, None]
-    mat = np.full((len(lengths), width), _PAD, dtype=np.uint8)
-    if data.size:
-        mat[inside] = _BASE[data[np.minimum(idx, max(len(data) - 1, 0))][inside]]
-    return mat, lengths
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    place = np.arange(offsets[0], offsets[-1]) - offsets[row]
+    letters = data[offsets[0] : offsets[-1]]
+    bits = np.zeros((4, len(lengths), 64 * words), bool)
+    # A, C, G and T differ in bits 2 and 3 of their letters; complements differ in bit 3 alone.
+    place = lengths[row] - 1 - place if turned else place
+    bits[0, row, place] = letters & 2
+    bits[1, row, place] = (letters & 4) ^ (4 * turned)
+    bits[2, row, place] = ~np.isin(letters, np.frombuffer(b"ACGT", np.uint8))
+    bits[3, row, place] = True
+    return np.packbits(bits, axis=2, bitorder="little").view(np.uint64).transpose(0, 2, 1), lengths
+
+
+def _shifted(planes: np.ndarray, places: int) -> np.ndarray:
+    """Every read moved to the right by ``places`` bases, or to the left if negative."""
+    whole, part = divmod(abs(places), 64)
+    out = np.zeros_like(planes)
+    words = planes.shape[1]
+    near, far = np.uint64(part), np.uint64(64 - part)
+    if places >= 0:
+        out[:, whole:] = planes[:, : words - whole] << near
+        if part:
+            out[:, whole + 1 :] |= planes[:, : max(words - whole - 1, 0)] >> far
+    else:
+        out[:, : words - whole] = planes[:, whole:] >> near
+        if part:
+            out[:, : max(words - whole - 1, 0)] |= planes[:, whole + 1 :] << far
+    return out
+
+
+def _overlaps(seq1: pa.Array, seq2: pa.Array, words: int, min_overlap: int, max_diff: int, max_diff_pct: int) -> np.ndarray:
+    one, l1 = _planes(seq1, words, turned=False)
+    two, l2 = _planes(seq2, words, turned=True)
+    best, insert = np.full(len(l1), -1), np.full(len(l1), -1)
+    for shift in range(min_overlap - int(l2.max()), int(l1.max()) - min_overlap + 1):
+        size = np.minimum(l1, shift + l2) - max(0, shift)
+        other = _shifted(two, shift)
+        unlike = ((one[0] ^ other[0]) | (one[1] ^ other[1]) | one[2] | other[2]) & one[3] & other[3]
+        diff = np.bitwise_count(unlike).sum(axis=0, dtype=np.int64)
+        better = (size >= min_overlap) & (diff <= max_diff) & (diff * 100 <= size * max_diff_pct) & (size > best)
+        best, insert = np.where(better, size, best), np.where(better, shift + l2, insert)
+    return insert
 
 
 def best_overlaps(seq1: pa.Array, seq2: pa.Array, min_overlap: int, max_diff: int, max_diff_pct: int) -> np.ndarray:
     """Insert size per pair from the longest acceptable overlap of R1 and reverse-
-    complemented R2 (ties to the smaller insert); -1 where none is acceptable."""
-    width = max(int(max(pc.max(pc.utf8_length(seq1)).as_py() or 0, pc.max(pc.utf8_length(seq2)).as_py() or 0)), 1)
-    a, l1 = _padded(seq1, width)
-    b_fwd, l2 = _padded(seq2, width)
-    n = len(l1)
-    # Reverse complement of R2, left-aligned.
-    b = np.full((n, width), _PAD, dtype=np.uint8)
-    cols = np.arange(width)[None, :]
-    src = l2[:, None] - 1 - cols
-    ok = src >= 0
-    b[ok] = _COMP[b_fwd[np.nonzero(ok)[0], src[ok]]]
-    best_ov = np.full(n, -1, dtype=np.int64)
-    best_i = np.full(n, -1, dtype=np.int64)
-    for s in range(-(width - 1), width):
-        # a position i pairs with b position i - s
-        if s >= 0:
-            aa, bb = a[:, s:], b[:, : width - s]
-        else:
-            aa, bb = a[:, : width + s], b[:, -s:]
-        both = (aa != _PAD) & (bb != _PAD)
-        ov = both.sum(axis=1)
-        diff = (both & ((aa != bb) | (aa == 4) | (bb == 4))).sum(axis=1)
-        acc = (ov >= min_overlap) & (diff <= max_diff) & (diff * 100 <= ov * max_diff_pct)
-        better = acc & (ov > best_ov)
-        best_ov = np.where(better, ov, best_ov)
-        best_i = np.where(better, s + l2, best_i)
-    return best_i
+    complemented R2 (ties to the smaller insert); -1 where none is acceptable.
+
+    Bases are compared 64 at a time, and pairs of about one length together, so that a long
+    pair doesn't slow down the others of its batch."""
+    longest = np.maximum(*(pc.fill_null(pc.utf8_length(s), 0).to_numpy(zero_copy_only=False) for s in (seq1, seq2)))
+    words, found = (longest + 63) // 64, np.full(len(longest), -1)
+    for n in np.unique(words[longest >= min_overlap]):
+        rows = np.nonzero((words == n) & (longest >= min_overlap))[0]
+        found[rows] = _overlaps(seq1.take(pa.array(rows)), seq2.take(pa.array(rows)), int(n), min_overlap, max_diff, max_diff_pct)
+    return found
 
 
 def trim_adapters(pairs: DataFrame, min_overlap: int = 30, max_diff: int = 5, max_diff_pct: int = 20) -> DataFrame:

@@ -70,11 +70,11 @@ class ConsensusInputs:
         self.distances = cut_lineage(ct.contig_distances(self.contigs))
         self.clusters = cut_lineage(ct.cluster_contigs(self.contigs, self.distances))
         self.weighted = ct.weight_circular_plasmids(self.contigs)
-        self.verdicts = ct.qc_clusters(self.clusters, self.weighted, self.distances, self.contigs)
+        self.verdicts = cut_lineage(ct.qc_clusters(self.clusters, self.weighted, self.distances, self.contigs))
         trimmed = ct.trim_overlaps(self.contigs.select(*KEY, "seq", "length")).select(*KEY, "length")
         passing = self.verdicts.filter("qc_pass").select("library_ID", "sample", "cluster_id")
         members = self.clusters.join(passing, ["library_ID", "sample", "cluster_id"]).join(trimmed, KEY)
-        self.kept = ct.drop_length_outliers(members)
+        self.kept = cut_lineage(ct.drop_length_outliers(members))
 
 
 def cluster_contigs(spark: SparkSession, root: str) -> DataFrame:

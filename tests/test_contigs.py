@@ -43,7 +43,7 @@ def test_trim_overlaps_matches_brute_force(spark):
         assert got[i].trimmed == m and got[i].seq == s[: len(s) - m]
 
 
-def test_upgma_merges_close_contigs_and_numbers_by_length():
+def test_upgma_merges_close_contigs_and_numbers_by_length(spark):
     members = pd.DataFrame(
         {"library_ID": ["l"] * 4, "sample": ["s"] * 4, "assembler": ["a", "b", "c", "d"], "subset": ["01"] * 4, "rec_no": [0] * 4, "length": [100, 101, 5000, 5002]}
     )
@@ -55,8 +55,18 @@ def test_upgma_merges_close_contigs_and_numbers_by_length():
             if x != y:
                 rows.append((*x, *y, 0.05 if (x[0], y[0]) in close else 0.9))
     pairs = pd.DataFrame(rows, columns=["a_assembler", "a_subset", "a_rec_no", "b_assembler", "b_subset", "b_rec_no", "distance"])
-    out = ct.upgma_clusters(members, pairs, 0.2).set_index("assembler")["cluster_id"].to_dict()
-    assert out == {"c": 1, "d": 1, "a": 2, "b": 2}
+    out = ct.cluster_contigs(spark.createDataFrame(members), spark.createDataFrame(pairs.assign(library_ID="l", sample="s")), 0.2).collect()
+    assert {r["assembler"]: r["cluster_id"] for r in out} == {"c": 1, "d": 1, "a": 2, "b": 2}
+
+
+def test_groups_hold_all_that_are_linked_through_others(spark):
+    members = spark.createDataFrame([("l", "s", n, "01", 0, 10) for n in "abcdefgh"], "library_ID string, sample string, assembler string, subset string, rec_no int, length int")
+    links = [("l", "s", a, "01", 0, b, "01", 0, d) for a, b, d in [("a", "h", 0.1), ("h", "c", 0.1), ("c", "f", 0.1), ("d", "e", 0.1), ("e", "f", 0.2)]]
+    pairs = spark.createDataFrame(links, "library_ID string, sample string, a_assembler string, a_subset string, a_rec_no int, b_assembler string, b_subset string, b_rec_no int, distance double")
+    groups = {}
+    for r in ct.close_groups(members, pairs, 0.2).collect():
+        groups.setdefault(r["group"], set()).add(r["assembler"])
+    assert sorted("".join(sorted(g)) for g in groups.values()) == ["acfh", "b", "de", "g"]
 
 
 def test_write_results_rerun_replaces_only_its_samples(spark, tmp_path):
