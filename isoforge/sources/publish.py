@@ -40,9 +40,9 @@ def _join_parts(out_root: str, path: str, staged: str, parts: list[str]) -> int:
     return size
 
 
-def publish_text(rows: DataFrame, out_root: str, path: str | Column, order: list[str], value: str | Column = "value") -> DataFrame:
+def publish_text(rows: DataFrame, out_root: str, path: str | Column, order: list[str], value: str | Column = "value", gzip: bool = False) -> DataFrame:
     """Write ``value`` of every row as a line of the file that ``path`` names below
-    ``out_root``, in the order of the columns ``order``; names ending in .gz are gzipped.
+    ``out_root``, in the order of the columns ``order``, all files gzipped if ``gzip``.
     Returns one row per written file: path and size in bytes.
 
     A path that leads out of ``out_root`` is an error, and rows with a null path or value are
@@ -53,11 +53,10 @@ def publish_text(rows: DataFrame, out_root: str, path: str | Column, order: list
     path, value = (F.col(c) if isinstance(c, str) else c for c in (path, value))
     lines = rows.select(path.alias("_file"), value.alias("_line"), *(F.col(c).alias(f"_o{i}") for i, c in enumerate(order))).filter("_file is not null and _line is not null")
     keys = ["_file", *(f"_o{i}" for i in range(len(order)))]
-    lines = lines.repartitionByRange(*keys).sortWithinPartitions(*keys).select("_file", "_line", F.col("_file").endswith(".gz").alias("_packed"))
-    for packed, compression in ((False, "none"), (True, "gzip")):
-        lines.filter(F.col("_packed") == packed).select("_file", "_line").write.partitionBy("_file").text(f"{staged}/{compression}", compression=compression)
+    lines = lines.repartitionByRange(*keys).sortWithinPartitions(*keys).select("_file", "_line")
+    lines.write.partitionBy("_file").text(staged, compression="gzip" if gzip else "none")
     # Only names are read here: the content column is not asked for.
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load([f"{staged}/none", f"{staged}/gzip"])
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(staged)
     name = F.url_decode(F.replace(F.regexp_extract("path", "/_file=([^/]*)/", 1), F.lit("+"), F.lit("%2B")))
     part = F.struct(F.regexp_extract("path", "/part-([0-9]+)-[^/]*$", 1).cast("long").alias("number"), F.substring_index("path", f"{posixpath.basename(staged)}/", -1).alias("part"))
     files = found.groupBy(name.alias("path")).agg(F.sort_array(F.collect_list(part))["part"].alias("parts"))

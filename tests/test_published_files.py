@@ -28,7 +28,7 @@ def files_below(root):
 
 def test_every_output_is_one_file(spark):
     out = run_dir(spark, "out")
-    names = ["a.txt", "b/c d.txt.gz", "b/é+%41=1.txt"]
+    names = ["a.txt", "b/c d.txt", "b/é+%41=1.txt"]
     rows = spark.range(3000).select(F.get(F.array(*map(F.lit, names)), (F.col("id") % 3).cast("int")).alias("path"), F.col("id").alias("n"), F.concat(F.lit("line "), "id").alias("value"))
     report = publish_text(rows.repartition(7), out, "path", ["n"])
     want = {name: "".join(f"line {i}\n" for i in range(k, 3000, 3)) for k, name in enumerate(names)}
@@ -36,6 +36,9 @@ def test_every_output_is_one_file(spark):
     assert {r["path"]: r["size"] for r in report.collect()} == {n: os.path.getsize(f"{local(out)}/{n}") for n in names}
     publish_text(rows.filter("n < 3"), out, "path", ["n"])
     assert files_below(out) == {name: f"line {k}\n" for k, name in enumerate(names)}
+    packed = run_dir(spark, "packed")
+    publish_text(rows.repartition(7), packed, F.lit("all.gz"), ["n"], gzip=True)
+    assert files_below(packed) == {"all.gz": "".join(f"line {i}\n" for i in range(3000))}
 
 
 def test_paths_stay_in_their_folder(spark):
