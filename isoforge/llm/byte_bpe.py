@@ -4,8 +4,9 @@ A text is cut into chunks that overlap. Every chunk is pre-tokenised on its own,
 at its first character, which may lie inside a pre-token. Inside an overlap, the chunk
 before and the chunk after soon agree on a boundary; from there on they split alike,
 because the pattern only looks ahead. Those agreed boundaries cut the text into pieces
-that are encoded independently and put together in order. Texts of one chunk are encoded
-where they are read and are never shuffled. Decoding concatenates the ids' raw bytes.
+that are encoded independently and put together in order. The chunks of an ordinary text
+are stitched by the task that reads it; those of a very long one are dealt to many tasks.
+Decoding concatenates the ids' raw bytes.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from isoforge.llm.store import settle
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CHUNK_CHARS = 50_000
-OVERLAP_CHARS = 2_000
+# Characters of a chunk dealt to another task, and of one within a task, with their overlaps.
+CHUNK_CHARS, OVERLAP_CHARS = 50_000, 2_000
+TASK_CHUNK_CHARS, TASK_OVERLAP_CHARS = 4_000, 200
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -54,6 +56,22 @@ def boundaries(text: str, first: int, last: int, complete: bool) -> list[int]:
     return [s for s in starts if first <= s < last]
 
 
+def stitched_pieces(text: str, chunk: int, overlap: int) -> list[str]:
+    """Cut a text where neighbouring chunks agree on a pre-token boundary. It stays whole if
+    some overlap holds no such boundary, as in one endless word."""
+    cuts = [0]
+    for at in range(0, len(text) - chunk, chunk):
+        border = at + chunk
+        tail = {at + s for s in boundaries(text[at : border + overlap], chunk, chunk + overlap, border + overlap >= len(text))}
+        # Twice the overlap is enough to see where pre-tokens within it begin.
+        head = [border + s for s in boundaries(text[border : border + 2 * overlap], 0, overlap, border + 2 * overlap >= len(text))]
+        joint = next((s for s in head if s in tail), None)
+        if joint is None:
+            return [text]
+        cuts.append(joint)
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
+
+
 def encode_corpus(
     docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS
 ) -> DataFrame:
@@ -65,13 +83,14 @@ def encode_corpus(
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
-    def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(rank_file)
         for batch in batches:
-            ids = [_as_bytes(encoding.encode_ordinary(text.as_py())) for text in batch.column(1)]
+            pieces = (stitched_pieces(text.as_py(), TASK_CHUNK_CHARS, TASK_OVERLAP_CHARS) for text in batch.column(1))
+            ids = [b"".join(_as_bytes(encoding.encode_ordinary(piece)) for piece in own) for own in pieces]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["id", "ids"])
 
-    short = rows.filter(F.length("text") <= chunk).mapInArrow(encode_whole, f"id {kind}, ids binary")
+    short = rows.filter(F.length("text") <= chunk).mapInArrow(encode_here, f"id {kind}, ids binary")
     long = _encode_in_chunks(rows.filter(F.length("text") > chunk), kind, rank_file, chunk, overlap)
     return short.unionByName(long).withColumnRenamed("id", id_col)
 

@@ -79,6 +79,18 @@ def test_chunked_byte_bpe_equals_the_library(spark):
             assert bytes(r["decoded"]).decode() == text
 
 
+def test_pieces_of_ordinary_texts_encode_like_the_whole():
+    library = byte_bpe.load_encoding(file("byte_bpe_multi_50k.tiktoken"))
+    cut = 0
+    for _, text in [*rows(), (0, " ".join(t for t in TRICKY * 90)), (1, "\n \n\t" * 500), (2, "ab'cd'll " * 400)]:
+        for chunk, overlap in ((60, 25), (500, 40), (4000, 200)):
+            pieces = byte_bpe.stitched_pieces(text or "", chunk, overlap)
+            assert "".join(pieces) == (text or "")
+            assert [i for p in pieces for i in library.encode_ordinary(p)] == library.encode_ordinary(text or "")
+            cut += len(pieces) > 1
+    assert cut > 50
+
+
 def test_rows_without_id_repeated_rows_and_empty_tables(spark):
     docs = frame(spark, [(None, "a b"), (None, None), (3, "c " * 60), (3, "c " * 60)])
     ranks, words, path = file("byte_bpe_multi_50k.tiktoken"), file("word_bpe_49k.json"), run_dir(spark, "token-files")
