@@ -20,16 +20,13 @@ from isoforge.sources.tables import read_table
 MIN_QUALITY = 0.7
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``gone``; rows without an id stay."""
-    return docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-
-
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that a model of the labels finds good. Unlabelled ones are scored like all
-    others; rows without an id, which can't be told apart by their score, stay."""
+    """Documents that a model of the labels finds good. Every row is judged by its own text,
+    whatever its id; unlabelled documents are scored like all others and a null text like an
+    empty one."""
     model = quality.train(docs, read_table(spark, root, "labels"), cut_score=MIN_QUALITY)
-    return _without(docs, quality.score_documents(docs, model).filter(F.col("score") < MIN_QUALITY))
+    scored = quality.score_documents(docs.select(F.struct("*").alias("document"), "text"), model, id_col="document")
+    return scored.filter(F.col("score") >= MIN_QUALITY).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,10 +35,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each component of texts that share most of their word runs. Texts
-    without words and rows without an id stay."""
-    alike = ngram_join.similar_texts(docs, size=5, percent=75)
-    return _without(docs, alike.filter(F.col("doc_id") != F.col("component_id")))
+    """One document of each component of texts that share most of their word runs. Rows are
+    told apart by a number of their own, so repeated and missing ids don't matter. Texts
+    without words stay."""
+    rows = settle(docs.select(F.struct("*").alias("document"), "text").withColumn("row", F.monotonically_increasing_id()), "numbered")
+    alike = ngram_join.similar_texts(rows, size=5, percent=75, id_col="row")
+    return rows.join(alike.filter(F.col("row") != F.col("component_id")).select("row"), "row", "left_anti").select("document.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
