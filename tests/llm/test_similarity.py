@@ -153,3 +153,10 @@ def test_no_bucket_holds_all_of_a_frequent_anchor(spark, monkeypatch):
     docs = docs.select("text", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"))
     sizes = [r["count"] for r in suffix_dedup.dealt_stretches(docs, 400).groupBy("bucket").count().collect()]
     assert sum(sizes) >= 300 and max(sizes) < 100
+
+
+def test_ngram_counters_grow_with_the_texts():
+    # Up to 6 GB, a counter serves about as many n-grams as it does for half a gigabyte.
+    per_counter = [n / 2 ** ngram_join.counter_bits(n) for n in (500_000_000, 2_000_000_000, 6_000_000_000)]
+    assert max(per_counter) < 2 * per_counter[0]
+    assert ngram_join.counter_bits(0) == 21 and ngram_join.counter_bits(10**13) == 24
