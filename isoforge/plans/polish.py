@@ -121,7 +121,8 @@ def build_seed_index(spark: SparkSession, root: str, k: int = 19, max_hits: int
     w = kmer_windows(d, ["library_ID", "sample", "contig_id"], "seq", k)
     words = word_columns(k)
     freq = w.groupBy("library_ID", "sample", *words).agg(F.count("*").alias("_hits")).filter(F.col("_hits") <= max_hits)
-    kept = w.join(freq.drop("_hits"), ["library_ID", "sample", *words], "left_semi")
+    # Spark takes the seeds for as small as the contigs, so it must be told not to broadcast them.
+    kept = w.join(freq.drop("_hits").hint("merge"), ["library_ID", "sample", *words], "left_semi")
     return kept.select(
         "library_ID", "sample", decode(k).alias("seed"), "contig_id", "pos", F.when(F.col("forward"), "+").otherwise("-").alias("strand")
     )

@@ -132,3 +132,11 @@ def test_hybrid_assembly_starts_from_built_and_imported_contigs(spark, monkeypat
     with pytest.raises(Stop) as stop:
         jobs.hybrid_assembly(spark, "")
     assert stop.value.args[0] == {("reads only", "debruijn_k41"), ("both", "flye")}
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_seeds_are_not_broadcast(spark, sf0001):
+    assert "BroadcastHashJoin" not in _plan(pjobs.build_seed_index(spark, sf0001))
