@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from isoforge.functions.ordered import rank_in_groups
 from isoforge.session import spread
-from isoforge.functions.kmers import count_partials, decode, kmer_counts, string_buffers, word_columns
+from isoforge.functions.kmers import chunks, count_partials, decode, kmer_counts, string_buffers, word_columns
 
 # Accuracy of each Phred+33 quality character: 1 - 10^(-q/10).
 _ACC = np.zeros(256, dtype=np.float64)
@@ -27,10 +27,18 @@ for _c in range(33, 127):
 
 def accuracy_scores(qual: pa.Array, window: int):
     """Mean accuracy, worst window mean (the read's mean when shorter than ``window``)
-    and length of each read of a batch."""
+    and length of each read of a batch. Reads are scored some at a time, as each base takes
+    dozens of bytes meanwhile."""
     data, offsets = string_buffers(qual)
     lengths = np.diff(offsets)
-    n = len(lengths)
+    mean, worst = np.empty(len(lengths)), np.empty(len(lengths))
+    for a, b in chunks(lengths):
+        mean[a:b], worst[a:b] = _scores(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], window)
+    return mean, worst, lengths
+
+
+def _scores(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.diff(offsets)
     acc = _ACC[data]
     cs = np.concatenate([[0.0], np.cumsum(acc)])
     total = cs[offsets[1:]] - cs[offsets[:-1]]
@@ -49,7 +57,7 @@ def accuracy_scores(qual: pa.Array, window: int):
         sums = (cs[starts + window] - base) - (cs[starts] - base)
         worst_w = np.minimum.reduceat(sums / window, first)
         worst[longer] = worst_w
-    return mean, worst, lengths
+    return mean, worst
 
 
 def score_long_reads(reads: DataFrame, window: int = 250) -> DataFrame:

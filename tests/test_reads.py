@@ -142,3 +142,22 @@ def test_export_reads_round_trip(spark, sf0001):
     got = back.toPandas()
     key = lambda df: sorted(map(tuple, df[["file", "rec_no", "name_line", "seq", "sep_line", "qual"]].astype(str).values.tolist()))
     assert key(got) == key(want)
+
+
+def test_scores_of_large_batches_take_bounded_memory():
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+
+    rng = np.random.default_rng(4)
+    quals = [rng.integers(33, 75, n, dtype=np.uint8).tobytes().decode() for n in [4000] * 3000 + [0, 7, 249, 250, 90_000]]
+    tracemalloc.start()
+    mean, worst, lengths = lr.accuracy_scores(pa.array(quals), 250)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
+    for i in (0, 2999, 3001, 3003, 3004):
+        acc = 1 - 10.0 ** (-(np.frombuffer(quals[i].encode(), np.uint8) - 33.0) / 10)
+        sums = np.convolve(acc, np.ones(250), "valid") / 250 if len(acc) >= 250 else acc.mean()
+        assert lengths[i] == len(acc) and math.isclose(mean[i], acc.mean(), rel_tol=1e-9) and math.isclose(worst[i], np.min(sums), rel_tol=1e-9)
