@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from isoforge.functions.columns import file_name, path_part
 from isoforge.session import cut_lineage, spread
-from isoforge.functions.kmers import kmer_counts, string_buffers, word_columns
+from isoforge.functions.kmers import count_partials, string_buffers, word_columns
 
 CONTIG_KEY = ["library_ID", "sample", "assembler", "subset", "rec_no"]
 
@@ -157,32 +157,30 @@ def contig_distances(contigs: DataFrame, k: int = 51) -> DataFrame:
     """Directed share distances between every ordered pair of a sample's contigs:
     d_ab = 1 - |K(a) & K(b)| / |K(a)| over distinct canonical k-mers, and the
     symmetric distance max(d_ab, d_ba)."""
-    words = word_columns(k)
-    ids = contigs.select(*CONTIG_KEY).withColumn("_cid", F.struct(*CONTIG_KEY[2:]))
-    kmers = kmer_counts(contigs.select(*CONTIG_KEY, "seq"), CONTIG_KEY, "seq", k).select(
-        "library_ID", "sample", F.struct(*CONTIG_KEY[2:]).alias("_cid"), *words
-    )
-    sizes = kmers.groupBy("library_ID", "sample", "_cid").agg(F.count("*").alias("_size"))
+    sample, words = ["library_ID", "sample"], word_columns(k)
+    # K-mers carry numbers instead of names: a contig's own, and its sample's least one.
+    numbers = contigs.select(*CONTIG_KEY).distinct().withColumn("cid", F.monotonically_increasing_id())
+    first = F.min("cid").over(Window.partitionBy(*sample))
+    numbers = cut_lineage(cut_lineage(numbers).withColumn("sid", first).toDF(*(f"_{c}" for c in CONTIG_KEY), "cid", "sid"))
+    numbered = contigs.select(*CONTIG_KEY, "seq").join(numbers, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in CONTIG_KEY])
+    kmers = count_partials(numbered.select("sid", "cid", "seq"), ["sid", "cid"], "seq", k).select("sid", "cid", *words)
     # Signature: the sorted set of contigs holding a k-mer; pairs are emitted per signature.
-    sig = kmers.groupBy("library_ID", "sample", *words).agg(F.sort_array(F.collect_list("_cid")).alias("_sig"))
-    sig = sig.groupBy("library_ID", "sample", "_sig").agg(F.count("*").alias("_n"))
-    shared = (
-        sig.select("library_ID", "sample", "_n", F.explode("_sig").alias("a"), "_sig")
-        .select("library_ID", "sample", "_n", "a", F.explode("_sig").alias("b"))
-        .filter(F.col("a") != F.col("b"))
-        .groupBy("library_ID", "sample", "a", "b")
+    sig = kmers.repartition("sid", *words).groupBy("sid", *words).agg(F.sort_array(F.collect_set("cid")).alias("_sig"))
+    sig = sig.groupBy("_sig").agg(F.count("*").alias("_n"))
+    # A contig shares all of its k-mers with itself.
+    shared = cut_lineage(
+        sig.select("_n", F.explode("_sig").alias("_a"), "_sig")
+        .select("_n", "_a", F.explode("_sig").alias("_b"))
+        .groupBy("_a", "_b")
         .agg(F.sum("_n").alias("_shared"))
     )
-    a = ids.select("library_ID", "sample", F.col("_cid").alias("a"))
-    b = ids.select("library_ID", "sample", F.col("_cid").alias("b"))
-    pairs = a.join(b, ["library_ID", "sample"]).filter(F.col("a") != F.col("b"))
-    sa = sizes.select("library_ID", "sample", F.col("_cid").alias("a"), F.col("_size").alias("_sa"))
-    sb = sizes.select("library_ID", "sample", F.col("_cid").alias("b"), F.col("_size").alias("_sb"))
-    rev = shared.select("library_ID", "sample", F.col("a").alias("b"), F.col("b").alias("a"), F.col("_shared").alias("_shared_ba"))
+    ids = numbered.select(*sample, F.struct(*CONTIG_KEY[2:]).alias("a"), F.col("cid").alias("_a"))
+    pairs = ids.join(fresh(ids).toDF(*sample, "b", "_b"), sample).filter(F.col("_a") != F.col("_b"))
+    sizes = shared.filter(F.col("_a") == F.col("_b"))
     full = (
-        pairs.join(shared, ["library_ID", "sample", "a", "b"], "left")
-        .join(sa, ["library_ID", "sample", "a"], "left")
-        .join(sb, ["library_ID", "sample", "b"], "left")
+        pairs.join(fresh(shared), ["_a", "_b"], "left")
+        .join(sizes.select("_a", F.col("_shared").alias("_sa")), "_a", "left")
+        .join(sizes.select("_b", F.col("_shared").alias("_sb")), "_b", "left")
     )
     s = F.coalesce(F.col("_shared"), F.lit(0))
     d_ab = F.when(F.coalesce(F.col("_sa"), F.lit(0)) == 0, F.lit(1.0)).otherwise(1 - s / F.col("_sa"))

@@ -140,3 +140,28 @@ def _plan(df):
 
 def test_seeds_are_not_broadcast(spark, sf0001):
     assert "BroadcastHashJoin" not in _plan(pjobs.build_seed_index(spark, sf0001))
+
+
+def test_contig_distances_match_sets_and_take_kmers_once(spark):
+    import random
+
+    rnd = random.Random(9)
+    core = "".join(rnd.choice("ACGT") for _ in range(400))
+    turned = core[::-1].translate(str.maketrans("ACGT", "TGCA"))
+    seqs = [core, turned[100:], core[:200] + "N" + core[150:], "".join(rnd.choice("ACGT") for _ in range(90)), "ACGT"]
+    rows = [Row(library_ID="l", sample=s, assembler="a", subset="01", rec_no=i, seq=q) for s in "st" for i, q in enumerate(seqs)]
+
+    def kmers(q):
+        found = {q[i : i + 51] for i in range(len(q) - 50)}
+        return {min(x, x[::-1].translate(str.maketrans("ACGT", "TGCA"))) for x in found if "N" not in x}
+
+    sets = [kmers(q) for q in seqs]
+    got = ct.contig_distances(spark.createDataFrame(rows))
+    # The k-mers are shuffled for the counts of common ones alone, not again for each use.
+    assert "w0" not in _plan(got)
+    got = got.collect()
+    assert len(got) == 2 * 5 * 4
+    for r in got:
+        a, b = sets[r.a_rec_no], sets[r.b_rec_no]
+        ab, ba = (1 - len(a & b) / len(x) if x else 1.0 for x in (a, b))
+        assert r.d_ab == pytest.approx(ab) and r.distance == pytest.approx(max(ab, ba))
