@@ -1,7 +1,7 @@
 """Structured Streaming jobs: read files as they land and sheets as catalogues arrive.
 
-Both read a folder of Parquet files with the file source, one file per micro-batch in
-arrival order. The streaming checkpoint records which files were processed, so a
+Both read a folder of Parquet files with the file source, many files per micro-batch in
+arrival order; within a batch, an earlier file still wins over a later one. The streaming checkpoint records which files were processed, so a
 restart resumes after them and a file seen again is not read twice. Files count whatever
 their modification time, since download tools often keep the remote one. Each micro-batch
 writes into its own ``batch={id}`` folder with overwrite, so replaying a batch after a
@@ -32,6 +32,8 @@ RECORD_SCHEMA = T.StructType(
 
 # The file source ignores files that are older than the newest one by more than this.
 ANY_AGE = "36500d"
+# A batch takes seconds however little it holds, so that files that wait are taken together.
+BATCH_FILES = 1000
 
 
 def _run_once(query) -> None:
@@ -39,6 +41,12 @@ def _run_once(query) -> None:
     query.stop()
 
 
+def _landed(spark: SparkSession, schema: T.StructType, landing: str) -> DataFrame:
+    """Stream of the rows of files in ``landing``, with their file's place in order of arrival."""
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", BATCH_FILES).option("maxFileAge", ANY_AGE).parquet(landing)
+    return files.select("*", F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("landed"))
+
+
 def stream_read_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     """Ingest FASTQ record files as they land in ``landing``: valid records are appended
     to ``{out}/reads`` (partitioned by batch and run), malformed ones to
@@ -106,17 +114,17 @@ def stream_sheet_updates(spark: SparkSession, landing: str, stored_sheet_rows: D
         _append(base.withColumn("batch", F.lit(-1).cast("long")), sheets, ["batch"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        new = cat.new_sheet_rows(cat.project_runinfo(batch)).select(*cat.SHEET_COLUMNS, "assembly_type")
+        new = cat.new_sheet_rows(cat.project_runinfo(batch, ["landed"]), ["landed"])
+        key = ["assembly_type", "BioSample"]
+        rest = [c for c in cat.SHEET_COLUMNS if c != "BioSample"]
+        new = new.groupBy(*key).agg(F.min(F.struct("landed", *rest)).alias("first")).select(*key, *(f"first.{c}" for c in rest))
         # Rows held before this batch; a replay of the batch ignores its own earlier output.
         held = spark.read.schema(SHEET_SCHEMA).parquet(sheets).filter(F.col("batch") < batch_id).select("assembly_type", "BioSample")
-        fresh = new.join(held, ["assembly_type", "BioSample"], "left_anti")
+        fresh = new.join(held, key, "left_anti")
         _append(fresh.withColumn("batch", F.lit(batch_id).cast("long")), sheets, ["batch"])
 
     query = (
-        spark.readStream.schema(catalogue_schema())
-        .option("maxFilesPerTrigger", 1)
-        .option("maxFileAge", ANY_AGE)
-        .parquet(landing)
+        _landed(spark, catalogue_schema(), landing)
         .writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
