@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from isoforge.functions.columns import valid_fastq
 from isoforge.operators import catalog as cat
 from isoforge.operators import reads as rd
 from isoforge.sources.fastq import READS_SCHEMA
@@ -47,6 +48,13 @@ def _landed(spark: SparkSession, schema: T.StructType, landing: str) -> DataFram
     return files.select("*", F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("landed"))
 
 
+def _first_landed(records: DataFrame, keys: list[str]) -> DataFrame:
+    """``records`` without those whose keys an earlier file of the batch holds."""
+    files = records.groupBy(*keys).agg(F.min("landed").alias("first"), F.max("landed").alias("last"))
+    repeated = files.filter("first < last").drop("last")
+    return records.join(repeated, keys, "left").filter("first is null or landed = first").drop("first")
+
+
 def stream_read_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     """Ingest FASTQ record files as they land in ``landing``: valid records are appended
     to ``{out}/reads`` (partitioned by batch and run), malformed ones to
@@ -58,12 +66,13 @@ def stream_read_ingest(spark: SparkSession, landing: str, out: str, checkpoint:
     refused = T.StructType([T.StructField("file", T.StringType()), T.StructField("rec_no", T.LongType()), T.StructField("batch", T.LongType())])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        name = F.regexp_extract("file", r"([^/]*)$", 1)
-        short = batch.filter(name.rlike(r"_[12]\.fastq\.gz$"))
-        long_ = batch.filter(~name.rlike(r"_[12]\.fastq\.gz$"))
+        valid = F.coalesce(valid_fastq("name_line", "seq", "sep_line", "qual"), F.lit(False))
+        good = _first_landed(batch.filter(valid).withColumn("name", F.regexp_extract("file", r"([^/]*)$", 1)), ["name", "rec_no"])
+        short = good.filter(F.col("name").rlike(r"_[12]\.fastq\.gz$"))
+        long_ = good.filter(~F.col("name").rlike(r"_[12]\.fastq\.gz$"))
         cols = ["run", "mate", "read_ord", "read_id", "seq", "qual"]
         rows = rd.ingest_short_reads(short).select(*cols).unionByName(rd.ingest_long_reads(long_).select(*cols))
-        bad = rd.quarantine(batch)
+        bad = rd.quarantine(_first_landed(batch.filter(~valid), ["file", "rec_no"]))
         if _exists(spark, f"{out}/reads"):
             # Only the folders of this batch's runs are read.
             held = spark.read.schema(stored).parquet(f"{out}/reads").filter(F.col("batch") < batch_id)
@@ -72,14 +81,12 @@ def stream_read_ingest(spark: SparkSession, landing: str, out: str, checkpoint:
         if _exists(spark, f"{out}/quarantine"):
             held = spark.read.schema(refused).parquet(f"{out}/quarantine").filter(F.col("batch") < batch_id)
             bad = bad.join(held, ["file", "rec_no"], "left_anti")
-        _append(rows.withColumn("batch", F.lit(batch_id).cast("long")), f"{out}/reads", ["batch", "run"])
+        # A run's reads come together, or each task would write a file for every run.
+        _append(rows.hint("rebalance", "run").withColumn("batch", F.lit(batch_id).cast("long")), f"{out}/reads", ["batch", "run"])
         _append(bad.withColumn("batch", F.lit(batch_id).cast("long")), f"{out}/quarantine", ["batch"])
 
     query = (
-        spark.readStream.schema(RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
-        .option("maxFileAge", ANY_AGE)
-        .parquet(landing)
+        _landed(spark, RECORD_SCHEMA, landing)
         .writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

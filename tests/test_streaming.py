@@ -56,3 +56,14 @@ def test_files_that_wait_together_count_as_if_one_by_one(spark, tmp_path):
         assert sorted((r.BioSample, r.long_filename) for r in sheets.collect()) == [("A", "R2.fastq.gz"), ("B", "R4.fastq.gz"), ("C", "R6.fastq.gz")]
     # Three files took one batch.
     assert len([f for f in os.listdir(tmp_path / "checkpoint/commits") if f.isdigit()]) == 1
+
+
+def test_records_that_land_twice_in_one_batch_are_added_once(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _land(landing, "b.parquet", "reads/R1_1.fastq.gz", ["ACGT", "GGCC", "AC-T"], days_old=2)
+    _land(landing, "a.parquet", "again/R1_1.fastq.gz", ["TTTT", "TTTT", "AC-T", "CCCC"], days_old=1)
+    table = ingest.stream_read_ingest(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert sorted((r.read_ord, r.seq) for r in table.collect()) == [(0, "ACGT"), (1, "GGCC"), (3, "CCCC")]
+    assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == 2
+    assert len([f for f in os.listdir(tmp_path / "checkpoint/commits") if f.isdigit()]) == 1
