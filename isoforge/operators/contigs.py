@@ -2,10 +2,9 @@
 clustering, cluster checks and cluster statistics.
 
 A sample's candidates are a few hundred contigs at most, so per-sample work on contig
-pairs and clusters is bounded; the k-mer work behind the distances is not, and runs as
-a shuffle on packed k-mers. Contigs that share a k-mer are never paired per k-mer:
-k-mers are first grouped by the set of contigs holding them (their signature), and
-pairs are emitted once per distinct signature with its k-mer count.
+pairs and clusters is bounded; the k-mer work behind the distances is not. Sequences are
+dealt to tasks whole or, for large samples, as stretches whose k-mers share a minimizer, so
+about one byte is shuffled per base; a task then counts the k-mers that its contigs share.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql.window import Window
 
 from isoforge.functions.columns import file_name, path_part
 from isoforge.session import cut_lineage, spread
-from isoforge.functions.kmers import count_partials, string_buffers, word_columns
+from isoforge.functions.kmers import batch_windows, kmer_slots, string_buffers
 
 CONTIG_KEY = ["library_ID", "sample", "assembler", "subset", "rec_no"]
 
@@ -153,27 +152,98 @@ def trim_overlaps(contigs: DataFrame, min_overlap: int = 51) -> DataFrame:
     return out.withColumn("length", F.length("seq"))
 
 
-def contig_distances(contigs: DataFrame, k: int = 51) -> DataFrame:
+# Bases of a sample whose k-mers are compared by one task; each takes about 100 bytes there.
+TASK_BASES = 1 << 21
+
+
+def number_samples(contigs: DataFrame, task_bases: int = TASK_BASES) -> DataFrame:
+    """``contigs`` (library_ID, sample, cid, bases) with ``sid``, a number for the sample, and
+    ``slots``, the number of tasks that its k-mers are dealt to."""
+    own = Window.partitionBy("library_ID", "sample")
+    slots = F.greatest(F.ceil(F.sum("bases").over(own) / task_bases), F.lit(1)).cast("int")
+    return contigs.withColumns({"sid": F.min("cid").over(own), "slots": slots})
+
+
+def deal_kmers(seqs: DataFrame, k: int, around: int = 0) -> DataFrame:
+    """Sequences (sid, slots, cid, seq) as stretches (sid, slot, cid, at, seq) that bring equal
+    k-mers of a sample, of either strand, to the same slot. ``at`` is a stretch's place in its
+    sequence; each k-mer comes with ``around`` bases on both sides."""
+    width = k + 2 * around
+
+    def kernel(batches):
+        for rb in batches:
+            sid, slots, cid, texts = (rb.column(c).to_pylist() for c in ("sid", "slots", "cid", "seq"))
+            for i, text in enumerate(texts):
+                if text is None or len(text) < width:
+                    continue
+                slot = kmer_slots(np.frombuffer(text.encode(), np.uint8), k, slots[i])[around : len(text) - k + 1 - around]
+                first = np.append(0, np.nonzero(np.diff(slot))[0] + 1)
+                last = np.append(first[1:], len(slot)) - 1
+                cut = [text[a : b + width] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+                n = len(cut)
+                columns = [pa.array([sid[i]] * n, pa.int64()), pa.array(slot[first]), pa.array([cid[i]] * n, pa.int64()), pa.array(first), pa.array(cut, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=["sid", "slot", "cid", "at", "seq"])
+
+    whole = seqs.filter("slots = 1").select("sid", F.lit(0).cast("long").alias("slot"), "cid", F.lit(0).cast("long").alias("at"), "seq")
+    large = seqs.filter("slots > 1").select("sid", "slots", "cid", "seq")
+    return whole.unionByName(large.mapInArrow(kernel, "sid long, slot long, cid long, at long, seq string"))
+
+
+def per_slot(dealt: DataFrame, numbers: DataFrame, compare, schema: str) -> DataFrame:
+    """``compare`` applied to the stretches of each slot. Sequences are small for the work that
+    they make, so they are spread by the number of slots and not by their bytes."""
+    slots = numbers.groupBy("sid").agg(F.max("slots").alias("slots")).agg(F.sum("slots")).first()[0] or 0
+    tasks = max(slots, dealt.sparkSession.sparkContext.defaultParallelism)
+    return dealt.repartition(tasks, "sid", "slot").groupBy("sid", "slot").applyInArrow(compare, schema)
+
+
+def sorted_kmers(seqs: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every k-mer of some sequences, equal ones together: the number of each distinct k-mer,
+    and the sequence, place and strand (forward or not) of each occurrence."""
+    found = list(batch_windows(seqs, k))
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+    row, pos, forward = (np.concatenate([f[i] for f in found]) for i in (0, 1, 3))
+    words = [np.concatenate(w) for w in zip(*(f[2] for f in found), strict=True)]
+    order = np.lexsort(words[::-1])
+    new = np.zeros(len(order), bool)
+    for w in words:
+        new[1:] |= w[order[1:]] != w[order[:-1]]
+    return np.cumsum(new), row[order], pos[order], forward[order]
+
+
+def count_shared(contig: np.ndarray, kmer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct contigs, and for each two of them the number of distinct k-mers in both."""
+    names, own = np.unique(contig, return_inverse=True)
+    shared = np.zeros((len(names), len(names)), np.int64)
+    # K-mers are numbered in order, so that a block of them is a table of bounded size.
+    block = max((1 << 23) // max(len(names), 1), 1)
+    for first in range(0, int(kmer[-1]) + 1 if len(kmer) else 0, block):
+        a, b = np.searchsorted(kmer, [first, first + block])
+        held = np.zeros((int(kmer[b - 1]) - first + 1, len(names)), np.float32)
+        held[kmer[a:b] - first, own[a:b]] = 1
+        shared += (held.T @ held).astype(np.int64)
+    return names, shared
+
+
+def contig_distances(contigs: DataFrame, k: int = 51, task_bases: int = TASK_BASES) -> DataFrame:
     """Directed share distances between every ordered pair of a sample's contigs:
     d_ab = 1 - |K(a) & K(b)| / |K(a)| over distinct canonical k-mers, and the
     symmetric distance max(d_ab, d_ba)."""
-    sample, words = ["library_ID", "sample"], word_columns(k)
-    # K-mers carry numbers instead of names: a contig's own, and its sample's least one.
-    numbers = contigs.select(*CONTIG_KEY).distinct().withColumn("cid", F.monotonically_increasing_id())
-    first = F.min("cid").over(Window.partitionBy(*sample))
-    numbers = cut_lineage(cut_lineage(numbers).withColumn("sid", first).toDF(*(f"_{c}" for c in CONTIG_KEY), "cid", "sid"))
+    sample = ["library_ID", "sample"]
+    numbers = contigs.groupBy(*CONTIG_KEY).agg(F.sum(F.length("seq")).alias("bases")).withColumn("cid", F.monotonically_increasing_id())
+    numbers = cut_lineage(number_samples(cut_lineage(numbers), task_bases).drop("bases").toDF(*(f"_{c}" for c in CONTIG_KEY), "cid", "sid", "slots"))
     numbered = contigs.select(*CONTIG_KEY, "seq").join(numbers, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in CONTIG_KEY])
-    kmers = count_partials(numbered.select("sid", "cid", "seq"), ["sid", "cid"], "seq", k).select("sid", "cid", *words)
-    # Signature: the sorted set of contigs holding a k-mer; pairs are emitted per signature.
-    sig = kmers.repartition("sid", *words).groupBy("sid", *words).agg(F.sort_array(F.collect_set("cid")).alias("_sig"))
-    sig = sig.groupBy("_sig").agg(F.count("*").alias("_n"))
+
+    def count(table: pa.Table) -> pa.Table:
+        kmer, row, _, _ = sorted_kmers(table.column("seq").combine_chunks(), k)
+        names, shared = count_shared(table.column("cid").to_numpy()[row], kmer)
+        a, b = np.nonzero(shared)
+        return pa.table({"_a": names[a], "_b": names[b], "_n": shared[a, b]})
+
     # A contig shares all of its k-mers with itself.
-    shared = cut_lineage(
-        sig.select("_n", F.explode("_sig").alias("_a"), "_sig")
-        .select("_n", "_a", F.explode("_sig").alias("_b"))
-        .groupBy("_a", "_b")
-        .agg(F.sum("_n").alias("_shared"))
-    )
+    parts = per_slot(deal_kmers(numbered, k), numbers, count, "_a long, _b long, _n long")
+    shared = cut_lineage(parts.groupBy("_a", "_b").agg(F.sum("_n").alias("_shared")))
     ids = numbered.select(*sample, F.struct(*CONTIG_KEY[2:]).alias("a"), F.col("cid").alias("_a"))
     pairs = ids.join(fresh(ids).toDF(*sample, "b", "_b"), sample).filter(F.col("_a") != F.col("_b"))
     sizes = shared.filter(F.col("_a") == F.col("_b"))
