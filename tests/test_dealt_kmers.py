@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from isoforge.operators import consensus as cs
 from isoforge.operators import contigs as ct
 
 K = 21
@@ -58,3 +59,26 @@ def test_stretches_hold_little_more_than_their_sequences(contigs, texts):
             slots.setdefault(kmer, set()).add(r.slot)
     assert set(slots) == set().union(*(_kmers(s, k) for s, _ in texts))
     assert all(len(s) == 1 for s in slots.values()) and len({min(s) for s in slots.values()}) > 20
+
+
+@pytest.mark.parametrize("task_bases", [1 << 21, 1000])
+def test_paths_of_whole_unitigs_spell_every_contig(contigs, texts, task_bases):
+    unitigs, paths = cs.compress_assemblies(contigs, K, task_bases)
+    seqs = {(r["sample"], r.unitig): r.seq for r in unitigs.collect()}
+    steps = {}
+    for r in paths.orderBy("step").collect():
+        seq = seqs[r["sample"], r.unitig]
+        steps.setdefault((r["sample"], int(r.assembler[1:])), []).append(seq if r.strand == "+" else _rc(seq))
+    for sample in "xy":
+        edges = [edge for (name, _), seq in seqs.items() if name == sample for edge in _kmers(seq, K + 1)]
+        assert len(edges) == len(set(edges))
+        for i, (text, circular) in enumerate(texts):
+            if len(text) <= K or "N" in text:
+                continue
+            parts = steps[sample, i]
+            assert all(a[-K:] == b[:K] for a, b in zip(parts, parts[1:]))
+            spelled = parts[0] + "".join(p[K:] for p in parts[1:])
+            if circular:
+                assert spelled[-K:] == spelled[:K] and len(spelled) == len(text) + K and spelled[:-K] in text + text
+            else:
+                assert spelled == text
