@@ -98,3 +98,26 @@ def test_quality_without_labels_or_with_one_kind(spark):
     for labels in (none, good):
         assert quality.score_documents(docs, quality.train(docs, labels)).filter("score < 0.7").count() == 0
     assert quality.score_documents(spark.createDataFrame([], SCHEMA), quality.train(docs, good)).count() == 0
+
+
+def test_every_labelled_document_counts(spark, monkeypatch):
+    """The model is that of all pairs within groups, whichever document is left out."""
+    rng = np.random.default_rng(4)
+    width = len(quality.KINDS) + 5
+    measured, good = rng.normal(size=(60, width)), rng.random(60) < 0.6
+    rows = [(i, bool(g), [float(v) for v in m]) for i, (m, g) in enumerate(zip(measured, good, strict=True))]
+    schema = "id long, good boolean, measured array<double>"
+    model = quality.fit_preferences(spark.createDataFrame(rows, schema))
+    x = (measured - model.mean) / (measured.std(axis=0) + 1e-6)
+    weights = model.weights * (measured.std(axis=0) + 1e-6)
+    pairs = (x[good][:, None] - x[~good][None]).reshape(-1, width)
+    slope = -(pairs / (1 + np.exp(pairs @ weights))[:, None]).mean(axis=0) + quality.PENALTY * weights
+    assert np.abs(slope).max() < 1e-6
+    assert np.isclose(model.cut, np.quantile(x @ weights, (~good).mean(), method="midpoint"))
+    for left_out in (0, 59):
+        fewer = quality.fit_preferences(spark.createDataFrame([r for r in rows if r[0] != left_out], schema))
+        assert np.abs(fewer.weights - model.weights).max() > 1e-6
+    # With several groups and one rare kind, each group still has both kinds.
+    monkeypatch.setattr(quality, "GROUP_ROWS", 10)
+    rare = [(i, i % 20 == 0, r[2]) for i, r in enumerate(rows)]
+    assert np.abs(quality.fit_preferences(spark.createDataFrame(rare, schema)).weights).max() > 0.01
