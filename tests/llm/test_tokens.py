@@ -66,6 +66,14 @@ def test_numbers_of_all_lengths_survive_packing():
         assert token_files.unpack_numbers(*token_files.pack_numbers(values[:n]), n).tolist() == values[:n].tolist()
 
 
+def test_blocks_are_ranked_by_frequency_without_sorting_their_ids(monkeypatch):
+    ids = np.array([7, 49_999, 7, 0, 3, 3, 7, 0], np.uint32)
+    monkeypatch.setattr(np, "unique", None)
+    block = token_files.pack_block(ids)
+    assert np.frombuffer(block[0], "<u4").tolist() == [7, 0, 3, 49_999]
+    assert token_files.unpack_block(*block, len(ids)).tolist() == ids.tolist()
+
+
 def test_chunked_byte_bpe_equals_the_library(spark):
     ranks = file("byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("whole", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.load_ranks(ranks), special_tokens={})
