@@ -16,3 +16,15 @@ def test_rank_matches_window_with_a_hot_group(spark):
     )
     key = lambda d: sorted(d.select("grp", "id", "_rank", "_before").collect(), key=lambda r: (str(r.grp), r.id))
     assert key(got) == key(want)
+
+
+def test_rank_goes_on_over_the_batches_of_a_task(spark):
+    # Tasks get their rows in batches; here a group fills several, and another begins within one.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        df = spark.range(1000).select((F.col("id") >= 750).cast("int").alias("grp"), "id", F.lit(2).cast("long").alias("v")).coalesce(1)
+        got = rank_in_groups(df, ["grp"], [F.col("id").asc()], value="v").select("id", "_rank", "_before").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = [(i, i % 750, 2 * (i % 750)) for i in range(1000)]
+    assert sorted(map(tuple, got)) == want
