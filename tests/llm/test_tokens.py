@@ -1,12 +1,14 @@
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from isoforge.llm import byte_bpe, packing, token_files
+from isoforge.llm import byte_bpe, packing, token_files, vocab_chunks
 from isoforge.session import run_dir
 from tests.llm.texts import SCHEMA, corpus, frame
 
@@ -111,3 +113,18 @@ def test_rows_without_id_repeated_rows_and_empty_tables(spark):
     assert packing.pack_documents(empty, words).count() == 0
     token_files.write_token_files(empty, path, file("byte_bpe_50k.json"))
     assert token_files.read_token_files(spark, path).count() == 0
+
+
+def test_encoding_many_rows_takes_little_more_memory_than_their_ids(monkeypatch):
+    monkeypatch.setattr(vocab_chunks, "BLOCK_BYTES", 100_000)
+    encoder = vocab_chunks.ChunkEncoder(lambda chunks: [[len(c)] for c in chunks], vocab_chunks.cuts_at_space)
+    texts = pa.array(["a bc def " * 100, None, ""] * 3000)
+    tracemalloc.start()
+    try:
+        ids, ends = encoder.encode(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.diff(ends).tolist() == [600, 0, 0] * 3000
+    assert ids.tolist() == [1, 1, 2, 1, 3, 1] * 300_000
+    assert peak < 4 * ids.nbytes
