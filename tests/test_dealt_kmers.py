@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from isoforge.functions.kmers import kmer_windows
 from isoforge.operators import consensus as cs
 from isoforge.operators import contigs as ct
 
@@ -82,3 +83,9 @@ def test_paths_of_whole_unitigs_spell_every_contig(contigs, texts, task_bases):
                 assert spelled[-K:] == spelled[:K] and len(spelled) == len(text) + K and spelled[:-K] in text + text
             else:
                 assert spelled == text
+
+
+def test_every_tenth_window_is_the_same_as_in_all(spark):
+    seqs = spark.createDataFrame([("a", "ACGTTGCANACCGTAGGCTTAACGGT"), ("b", "ACG"), ("c", None)], "id string, seq string")
+    every = kmer_windows(seqs, ["id"], "seq", 5).filter("pos % 10 = 0").collect()
+    assert sorted(kmer_windows(seqs, ["id"], "seq", 5, step=10).collect()) == sorted(every) != []
